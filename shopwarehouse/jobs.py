@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwarehouse.plans import customers, inventory, products, sales, staging
+from shopwarehouse.plans import customers, inventory, products, reports, sales, staging
 from shopwarehouse.sources.tables import ShopTables
 
 # The run date of the reports (the day after the last order day) and the
@@ -74,3 +74,134 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
     return products.dim_products(staging.stg_products(t.products, LOADED_AT),
                                  sales.fact_orders(t.order_lines, t.shop_orders, t.products),
                                  staging.distinct_movements(t.stock_moves), AS_OF)
+
+
+# Shared model builders for the reports below.
+
+def _fact(t: ShopTables) -> DataFrame:
+    return sales.fact_orders(t.order_lines, t.shop_orders, t.products)
+
+
+def _dim_customers(t: ShopTables) -> DataFrame:
+    return customers.dim_customers(staging.stg_customers(t.shoppers, LOADED_AT), staging.stg_orders(t.shop_orders), AS_OF)
+
+
+def _clv(t: ShopTables) -> DataFrame:
+    return customers.customer_lifetime_value(staging.stg_orders(t.shop_orders),
+                                             staging.stg_customers(t.shoppers, LOADED_AT), AS_OF)
+
+
+def _dim_products(t: ShopTables) -> DataFrame:
+    return products.dim_products(staging.stg_products(t.products, LOADED_AT), _fact(t),
+                                 staging.distinct_movements(t.stock_moves), AS_OF)
+
+
+def _daily_sales(t: ShopTables) -> DataFrame:
+    return sales.daily_sales(t.order_lines, t.shop_orders, t.products)
+
+
+def _ledger(t: ShopTables) -> DataFrame:
+    return inventory.stock_ledger(t.stock_moves, t.products, LOADED_AT)
+
+
+def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_customers(_dim_customers(_t(spark, root)), k=10)
+
+
+def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_summary(_clv(_t(spark, root)))
+
+
+def regional_performance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.regional_performance(_dim_customers(_t(spark, root)))
+
+
+def category_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_return_rates(_fact(_t(spark, root)))
+
+
+def product_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_revenue_share(_dim_products(_t(spark, root)))
+
+
+def stock_position(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stock_position(_dim_products(_t(spark, root)))
+
+
+def daily_margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_margin_trend(_daily_sales(_t(spark, root)))
+
+
+def category_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_comparison(_daily_sales(_t(spark, root)))
+
+
+def discount_impact(spark: SparkSession, root: str) -> DataFrame:
+    return reports.discount_impact(_fact(_t(spark, root)))
+
+
+def weekly_sales_iso(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_sales_iso(_fact(_t(spark, root)))
+
+
+def monthly_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_category_sales(_fact(_t(spark, root)))
+
+
+def new_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_customers_by_day(_dim_customers(_t(spark, root)))
+
+
+def return_reasons_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.return_reasons_summary(_fact(_t(spark, root)))
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_products_per_category(_dim_products(_t(spark, root)), k=5)
+
+
+def slow_moving_stock(spark: SparkSession, root: str) -> DataFrame:
+    return reports.slow_moving_stock(_dim_products(_t(spark, root)))
+
+
+def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_mix(staging.stg_orders(_t(spark, root).shop_orders))
+
+
+def product_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_daily_sales(_fact(_t(spark, root)))
+
+
+def guest_order_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.guest_order_share(staging.stg_orders(_t(spark, root).shop_orders))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohorts(staging.stg_orders(_t(spark, root).shop_orders))
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_gaps(staging.stg_orders(_t(spark, root).shop_orders))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customers.rfm_scores(_clv(_t(spark, root)))
+
+
+def daily_stock_flows(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.daily_stock_flows(_ledger(_t(spark, root)))
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.stock_reconciliation(_ledger(t), staging.stg_products(t.products, LOADED_AT))
+
+
+def negative_stock_events(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.negative_stock_events(_ledger(t), staging.stg_products(t.products, LOADED_AT))
+
+
+def daily_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return inventory.daily_stock_snapshot(_ledger(t), staging.stg_products(t.products, LOADED_AT))

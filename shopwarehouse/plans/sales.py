@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwarehouse.functions.money import as_double, msum_exact, resum, safe_divide
+from shopwarehouse.functions.money import safe_divide
+from shopwarehouse.operators.rollup import order_customer_rollup
 from shopwarehouse.functions.segments import return_flag
 from shopwarehouse.plans.staging import stg_order_items, stg_orders, stg_products
 
@@ -72,49 +73,24 @@ def daily_sales_from_joined(rows: DataFrame) -> DataFrame:
     The discount is applied to a price that already includes it, so this
     profit differs from the fact's; both formulas are the shop's definitions.
 
-    Distinct counts are computed in three aggregation levels instead of
-    Spark's expand-based plan (which copies every row once per distinct
-    column): per order (no shuffle, the input is partitioned by order_id),
-    per customer, then per day/category/brand.  Money is summed as exact
-    decimals, so re-summing partial sums changes nothing.  Lines are unique
-    after staging, so distinct lines are a row count.
+    Distinct orders and customers come from ``order_customer_rollup``.  Lines
+    are unique after staging, so distinct lines and distinct returned lines
+    are row counts.
     """
     t, d = F.col("total_price"), F.col("discount_pct")
     c = F.col("cost_price") * F.col("quantity")
     returned = return_flag("return_status")
-    per_order = rows.groupBy(*DAILY_SALES_KEYS, "order_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("items"),
-        msum_exact(t).alias("gross"),
-        msum_exact(t * d).alias("disc"),
-        msum_exact(t * (1 - d)).alias("net"),
-        msum_exact(c).alias("cost"),
-        msum_exact(t * (1 - d) - c).alias("profit"),
-        msum_exact(F.when(returned, t).otherwise(F.lit(0.0))).alias("ret_amt"),
-        F.count(F.when(returned, F.lit(1))).alias("ret_lines"),
+    out = order_customer_rollup(
+        rows, DAILY_SALES_KEYS,
+        money={"gross_revenue": t, "total_discounts": t * d, "net_revenue": t * (1 - d),
+               "total_cost": c, "gross_profit": t * (1 - d) - c,
+               "returned_amount": F.when(returned, t).otherwise(F.lit(0.0))},
+        counts={"total_items": F.col("quantity"), "returned_items": F.when(returned, 1).otherwise(0)},
     )
-    sums = ["items", "gross", "disc", "net", "cost", "profit", "ret_amt"]
-    per_customer = per_order.groupBy(*DAILY_SALES_KEYS, "customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
-        F.sum("ret_lines").alias("ret_lines"), *[resum(s).alias(s) for s in sums])
-    out = per_customer.groupBy(*DAILY_SALES_KEYS).agg(
-        F.sum("orders").alias("order_count"),
-        F.count("customer_id").alias("customer_count"),
-        F.sum("lines").alias("lines"), F.sum("ret_lines").alias("returned_items"),
-        *[resum(s).alias(s) for s in sums])
     return out.select(
-        *DAILY_SALES_KEYS,
-        F.col("order_count").cast("long").alias("order_count"),
-        F.col("customer_count").cast("long").alias("customer_count"),
-        F.col("items").cast("long").alias("total_items"),
-        as_double("gross").alias("gross_revenue"),
-        as_double("disc").alias("total_discounts"),
-        as_double("net").alias("net_revenue"),
-        as_double("cost").alias("total_cost"),
-        as_double("profit").alias("gross_profit"),
-        as_double("ret_amt").alias("returned_amount"),
-        F.col("returned_items").cast("long").alias("returned_items"),
-        safe_divide("returned_items", "lines").alias("return_rate"),
+        *DAILY_SALES_KEYS, "order_count", "customer_count", "total_items", "gross_revenue",
+        "total_discounts", "net_revenue", "total_cost", "gross_profit", "returned_amount",
+        "returned_items", safe_divide("returned_items", "lines").alias("return_rate"),
     )
 
 
