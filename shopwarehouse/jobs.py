@@ -13,7 +13,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwarehouse.plans import customers, inventory, products, reports, sales, staging
+from shopwarehouse.operators.checks import enforce
+from shopwarehouse.plans import audits, customers, inventory, products, quality, reports, sales, staging
+from shopwarehouse.session import new_run_folder
+from shopwarehouse.sources import stores
 from shopwarehouse.sources.tables import ShopTables
 
 # The run date of the reports (the day after the last order day) and the
@@ -26,6 +29,16 @@ def _t(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables(spark, root)
 
 
+def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, by: str | None = None) -> DataFrame:
+    """Write a model under a fresh folder of the work root and read it back."""
+    root = new_run_folder(spark, "warehouse")
+    if by:
+        path = stores.materialize_partitioned(df, root, layer, name, by)
+    else:
+        path = stores.materialize_table(df, root, layer, name)
+    return stores.read_store(spark, path, df.schema, df.columns)
+
+
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     return staging.stg_customers(_t(spark, root).shoppers, LOADED_AT)
 
@@ -48,32 +61,25 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sales.fact_orders(t.order_lines, t.shop_orders, t.products)
+    """Full build of the order fact, written partitioned by order_date."""
+    return _publish(spark, _fact(_t(spark, root)), "core", "fact_orders", by="order_date")
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sales.daily_sales(t.order_lines, t.shop_orders, t.products)
+    """The finance mart, written partitioned by order_date."""
+    return _publish(spark, _daily_sales(_t(spark, root)), "finance", "daily_sales", by="order_date")
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return customers.dim_customers(staging.stg_customers(t.shoppers, LOADED_AT),
-                                   staging.stg_orders(t.shop_orders), AS_OF)
+    return _publish(spark, _dim_customers(_t(spark, root)), "core", "dim_customers")
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return customers.customer_lifetime_value(staging.stg_orders(t.shop_orders),
-                                             staging.stg_customers(t.shoppers, LOADED_AT), AS_OF)
+    return _publish(spark, _clv(_t(spark, root)), "marketing", "customer_lifetime_value")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return products.dim_products(staging.stg_products(t.products, LOADED_AT),
-                                 sales.fact_orders(t.order_lines, t.shop_orders, t.products),
-                                 staging.distinct_movements(t.stock_moves), AS_OF)
+    return _publish(spark, _dim_products(_t(spark, root)), "core", "dim_products")
 
 
 # Shared model builders for the reports below.
@@ -205,3 +211,76 @@ def negative_stock_events(spark: SparkSession, root: str) -> DataFrame:
 def daily_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return inventory.daily_stock_snapshot(_ledger(t), staging.stg_products(t.products, LOADED_AT))
+
+
+def _quality_tables(t: ShopTables) -> dict[str, DataFrame]:
+    return {
+        "shop_orders": t.shop_orders, "products": t.products, "stock_moves": t.stock_moves,
+        "shoppers": t.shoppers, "order_lines": t.order_lines,
+        "stg_orders": staging.stg_orders(t.shop_orders),
+        "stg_order_items": staging.stg_order_items(t.order_lines),
+        "dim_products": _dim_products(t), "fact_orders": _fact(t), "dim_customers": _dim_customers(t),
+    }
+
+
+def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """Run the 38 checks, write the results table and return it.
+
+    With ``fail_on_error`` the job raises after writing when an error-level
+    check failed (warnings never fail).  The tables as delivered always carry
+    some dirt, so the default only reports.
+    """
+    report = _publish(spark, quality.quality_report(_quality_tables(_t(spark, root))), "audit", "quality_report")
+    if fail_on_error:
+        enforce(report.collect())
+    return report
+
+
+def order_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Set unfit current lines aside with a reason; passing lines go to the clean line store."""
+    t = _t(spark, root)
+    work = new_run_folder(spark, "quarantine")
+    checked = stores.load_replace(
+        audits.validate_lines(staging.current_lines(t.order_lines), staging.stg_orders(t.shop_orders),
+                              staging.stg_products(t.products, LOADED_AT)), f"{work}/validated")
+    validated = spark.read.parquet(checked)
+    stores.load_replace(audits.clean_lines(validated), f"{work}/clean_lines")
+    quarantine = stores.load_replace(audits.order_lines_quarantine(validated), f"{work}/quarantine")
+    return spark.read.parquet(quarantine)
+
+
+def line_price_check(spark: SparkSession, root: str) -> DataFrame:
+    return audits.line_price_check(staging.current_lines(_t(spark, root).order_lines))
+
+
+def order_total_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.order_total_check(staging.stg_orders(t.shop_orders), staging.stg_order_items(t.order_lines))
+
+
+def duplicate_load_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.duplicate_load_days({"shop_orders": t.shop_orders, "order_lines": t.order_lines,
+                                       "stock_moves": t.stock_moves})
+
+
+def line_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return audits.line_version_history(_t(spark, root).order_lines)
+
+
+def lookback_miss_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.lookback_miss_report(_fact(t), t.order_lines, t.shop_orders, lookback_days=3)
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.late_arrival_profile(t.shop_orders, t.stock_moves)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.orphan_references(staging.stg_order_items(t.order_lines), staging.stg_orders(t.shop_orders),
+                                    staging.stg_products(t.products, LOADED_AT),
+                                    staging.stg_customers(t.shoppers, LOADED_AT),
+                                    staging.distinct_movements(t.stock_moves))
