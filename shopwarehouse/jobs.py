@@ -12,11 +12,14 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
-from shopwarehouse.plans import audits, customers, inventory, products, quality, reports, sales, staging
+from shopwarehouse.plans import (audits, calendars, customers, inventory, loads, products, quality, reports, sales,
+                                 staging)
 from shopwarehouse.session import new_run_folder
-from shopwarehouse.sources import stores
+from shopwarehouse.sources import landing, schemas, stores
 from shopwarehouse.sources.tables import ShopTables
 
 # The run date of the reports (the day after the last order day) and the
@@ -284,3 +287,81 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
                                     staging.stg_products(t.products, LOADED_AT),
                                     staging.stg_customers(t.shoppers, LOADED_AT),
                                     staging.distinct_movements(t.stock_moves))
+
+
+def latest_drop_day(table: DataFrame):
+    """The most recent drop day of a transaction table (one aggregate value)."""
+    return table.agg(F.max("landing_day")).first()[0]
+
+
+ORDERS_STORE_SCHEMA = T.StructType(schemas.SHOP_ORDERS.fields + [T.StructField("order_day", T.DateType())])
+
+
+def load_orders_day(spark: SparkSession, root: str) -> DataFrame:
+    """Append the latest day's order drop to a new raw order store partitioned by order day."""
+    orders = _t(spark, root).shop_orders
+    day = latest_drop_day(orders)
+    drop = loads.require_rows(loads.day_drop(orders, day), f"shop_orders on {day}")
+    store = f"{new_run_folder(spark, 'raw')}/orders"
+    loads.load_orders_day(drop, store)
+    return stores.read_store(spark, store, ORDERS_STORE_SCHEMA)
+
+
+def _load_day(spark: SparkSession, table: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    day = latest_drop_day(table)
+    drop = loads.require_rows(loads.day_drop(table, day), f"{name} on {day}")
+    store = f"{new_run_folder(spark, 'raw')}/{name}"
+    loads.load_lines_day(drop, store)
+    return stores.read_store(spark, store, schema)
+
+
+def load_order_lines_day(spark: SparkSession, root: str) -> DataFrame:
+    """Append the latest day's line drop to a new raw line store, repeats kept."""
+    return _load_day(spark, _t(spark, root).order_lines, "order_items", schemas.ORDER_LINES)
+
+
+def load_stock_moves_day(spark: SparkSession, root: str) -> DataFrame:
+    """Append the latest day's movement drop to a new raw movement store, repeats kept."""
+    return _load_day(spark, _t(spark, root).stock_moves, "inventory_movements", schemas.STOCK_MOVES)
+
+
+def load_shoppers(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the raw customer store with the full shopper extract."""
+    store = f"{new_run_folder(spark, 'raw')}/customers"
+    loads.load_master(_t(spark, root).shoppers, store)
+    return stores.read_store(spark, store, schemas.SHOPPERS)
+
+
+def load_products(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the raw product store with the full product extract."""
+    store = f"{new_run_folder(spark, 'raw')}/products"
+    loads.load_master(_t(spark, root).products, store)
+    return stores.read_store(spark, store, schemas.PRODUCTS)
+
+
+def export_landing_day(spark: SparkSession, root: str) -> DataFrame:
+    """Write the latest day of orders as a header CSV day folder and read it back."""
+    orders = _t(spark, root).shop_orders
+    day = latest_drop_day(orders)
+    folder = new_run_folder(spark, "landing")
+    landing.landing_day_sink(loads.day_drop(orders, day).drop("landing_day"), folder, "orders", day)
+    return landing.landing_day_scan(spark, folder, "orders", day, schemas.without(schemas.SHOP_ORDERS, "landing_day"))
+
+
+def publish_master_once(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the product master as CSV unless already published; read the published copy."""
+    target = f"{new_run_folder(spark, 'published')}/reference/products"
+    landing.sink_if_absent(_t(spark, root).products, target)
+    return landing.csv_scan(spark, target, schemas.PRODUCTS)
+
+
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """ISO-week calendar over the span of order dates."""
+    return calendars.date_dimension(calendars.days_spanning(staging.stg_orders(_t(spark, root).shop_orders),
+                                                            "order_date"))
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Sunday-week calendar over the span of order dates."""
+    return calendars.date_spine(calendars.days_spanning(staging.stg_orders(_t(spark, root).shop_orders),
+                                                        "order_date"))
