@@ -9,15 +9,15 @@ read back from there.  Business dates are fixed by ``AS_OF`` and
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
-from shopwarehouse.plans import (audits, calendars, customers, inventory, loads, products, quality, reports, sales,
-                                 staging)
+from shopwarehouse.plans import (audits, calendars, customers, incremental, inventory, loads, products, quality,
+                                 reports, sales, staging)
 from shopwarehouse.session import new_run_folder
 from shopwarehouse.sources import landing, schemas, stores
 from shopwarehouse.sources.tables import ShopTables
@@ -365,3 +365,43 @@ def date_spine(spark: SparkSession, root: str) -> DataFrame:
     """Sunday-week calendar over the span of order dates."""
     return calendars.date_spine(calendars.days_spanning(staging.stg_orders(_t(spark, root).shop_orders),
                                                         "order_date"))
+
+
+# Days of daily runs replayed by the incremental jobs below (the first of them
+# is a full build).
+INCREMENTAL_DAYS = 7
+
+
+def fact_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Full fact build as of a week before the latest drop, then one lookback merge per day."""
+    t = _t(spark, root)
+    last = latest_drop_day(t.order_lines)
+    first = last - timedelta(days=INCREMENTAL_DAYS - 1)
+    work = new_run_folder(spark, "incremental")
+    target = f"{work}/core/fact_orders"
+    incremental.build_fact_incrementally(spark, t.order_lines, t.shop_orders, t.products, target, work,
+                                         first, last, lookback_days=3)
+    fact = _fact(t)
+    return stores.read_store(spark, target, fact.schema, fact.columns)
+
+
+def order_lines_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed line store after merging every drop up to the latest one.
+
+    Drops up to a week before the latest are merged as one batch (merging is
+    order-free, see ``incremental.merge_lines``); the last week is merged day
+    by day.
+    """
+    lines = _t(spark, root).order_lines
+    last = latest_drop_day(lines)
+    first = last - timedelta(days=INCREMENTAL_DAYS - 1)
+    work = new_run_folder(spark, "line_store")
+    target = f"{work}/raw/order_lines_current"
+    incremental.merge_lines(spark, lines.where(F.col("landing_day") < F.lit(first)), target, f"{work}/staging/bulk")
+    day = first
+    while day <= last:
+        drop = loads.day_drop(lines, day)
+        if drop.limit(1).count():
+            incremental.merge_lines(spark, drop, target, f"{work}/staging/{day.isoformat()}")
+        day += timedelta(days=1)
+    return incremental.current_line_store(spark, target, schemas.ORDER_LINES)

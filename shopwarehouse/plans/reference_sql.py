@@ -24,8 +24,10 @@ def available() -> list[str]:
 
 def query_sql(name: str) -> str:
     """The complete statement for one job, with the model CTEs in front."""
-    body = _read(name).strip()
-    models = _read("models").strip()
+    lines = _read(name).strip().splitlines()
+    notes = [ln for ln in lines if ln.startswith("--")]
+    body = "\n".join(ln for ln in lines if not ln.startswith("--")).strip()
+    models = "\n".join(notes + [_read("models").strip()])
     if body[:4].upper() == "WITH":
         return f"WITH {models},\n{body[4:].lstrip()}"
     return f"WITH {models}\n{body}"
