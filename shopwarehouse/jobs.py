@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
 from shopwarehouse.plans import (audits, calendars, customers, incremental, inventory, loads, products, quality,
-                                 reports, sales, staging)
+                                 refresh, reports, sales, staging)
 from shopwarehouse.session import new_run_folder
 from shopwarehouse.sources import landing, schemas, stores
 from shopwarehouse.sources.tables import ShopTables
@@ -405,3 +405,48 @@ def order_lines_merge(spark: SparkSession, root: str) -> DataFrame:
             incremental.merge_lines(spark, drop, target, f"{work}/staging/{day.isoformat()}")
         day += timedelta(days=1)
     return incremental.current_line_store(spark, target, schemas.ORDER_LINES)
+
+
+def latest_full_drop_day(t: ShopTables):
+    """The most recent day with a drop in all three transaction tables."""
+    days = [getattr(t, n).select("landing_day").distinct() for n in schemas.TRANSACTION_TABLES]
+    common = days[0].join(days[1], "landing_day").join(days[2], "landing_day")
+    return common.agg(F.max("landing_day")).first()[0]
+
+
+def _bootstrapped_warehouse(spark: SparkSession, t: ShopTables, day) -> str:
+    """A new warehouse holding every drop before ``day`` and the fact built as of the day before."""
+    root = new_run_folder(spark, "warehouse")
+    drop, extract = refresh.table_drops(t)
+
+    def drops_until(name, through):
+        return getattr(t, name).where(F.col("landing_day") <= F.lit(through))
+    before = day - timedelta(days=1)
+    wh = refresh.Warehouse(spark, root)
+    refresh.load_history(wh, drops_until, extract, before)
+    incremental.run_fact_day(spark, wh.raw("order_lines"), wh.raw("shop_orders"), wh.raw("products"),
+                             wh.path("core/fact_orders"), wh.path("work"), before, full_refresh=True)
+    return root
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh for the latest drop day on a warehouse holding all earlier drops; returns the check results."""
+    t = _t(spark, root)
+    day = latest_full_drop_day(t)
+    wh_root = _bootstrapped_warehouse(spark, t, day)
+    drop, extract = refresh.table_drops(t)
+    return refresh.daily_refresh(spark, wh_root, drop, extract, day, as_of=AS_OF, loaded_at=LOADED_AT,
+                                 fail_on_error=False)
+
+
+def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh stopped after the fact merge, then run again in full; returns the warehouse summary."""
+    t = _t(spark, root)
+    day = latest_full_drop_day(t)
+    wh_root = _bootstrapped_warehouse(spark, t, day)
+    drop, extract = refresh.table_drops(t)
+    refresh.daily_refresh(spark, wh_root, drop, extract, day, as_of=AS_OF, loaded_at=LOADED_AT,
+                          steps=("load", "stage", "fact"), fail_on_error=False)
+    refresh.daily_refresh(spark, wh_root, drop, extract, day, as_of=AS_OF, loaded_at=LOADED_AT,
+                          fail_on_error=False)
+    return refresh.warehouse_summary(spark, wh_root)

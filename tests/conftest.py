@@ -25,7 +25,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="shopwarehouse-tests-")
     session = build_session("local[4]", app_name="shopwarehouse-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+                                   "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
