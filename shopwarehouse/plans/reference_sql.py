@@ -24,7 +24,12 @@ def available() -> list[str]:
 
 def query_sql(name: str) -> str:
     """The complete statement for one job, with the model CTEs in front."""
-    lines = _read(name).strip().splitlines()
+    return with_models(_read(name))
+
+
+def with_models(sql: str) -> str:
+    """A statement over the models: the model CTEs are put in front of ``sql``."""
+    lines = sql.strip().splitlines()
     notes = [ln for ln in lines if ln.startswith("--")]
     body = "\n".join(ln for ln in lines if not ln.startswith("--")).strip()
     models = "\n".join(notes + [_read("models").strip()])

@@ -79,16 +79,21 @@ def current_lines(order_lines: DataFrame) -> DataFrame:
     return latest_version(order_lines.where(F.col("order_item_id").isNotNull()), "order_item_id", "landing_day")
 
 
+STG_ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct",
+                    "total_price", "return_status", "return_reason"]
+
+
+def stage_item_rows(lines: DataFrame) -> DataFrame:
+    """Line rows in staged form: quantity rounded half away from zero to a whole number."""
+    return lines.withColumn("quantity", round_half_up("quantity").cast("long"))
+
+
 def stg_order_items(order_lines: DataFrame) -> DataFrame:
     """Current version of each line, quantity rounded half away from zero to a whole number.
 
     Orphan order and product ids stay here; the fact drops them.
     """
-    return current_lines(order_lines).select(
-        "order_item_id", "order_id", "product_id",
-        round_half_up("quantity").cast("long").alias("quantity"),
-        "unit_price", "discount_pct", "total_price", "return_status", "return_reason",
-    )
+    return stage_item_rows(current_lines(order_lines)).select(*STG_ITEM_COLUMNS)
 
 
 def distinct_movements(stock_moves: DataFrame) -> DataFrame:
