@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
-from shopwarehouse.plans import (audits, calendars, customers, incremental, inventory, loads, products, quality,
-                                 refresh, reports, sales, staging)
+from shopwarehouse.plans import (audits, calendars, customers, estimates, incremental, inventory, loads, products,
+                                 quality, refresh, reports, sales, staging)
 from shopwarehouse.session import new_run_folder
 from shopwarehouse.sources import landing, schemas, stores
 from shopwarehouse.sources.tables import ShopTables
@@ -450,3 +450,18 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
     refresh.daily_refresh(spark, wh_root, drop, extract, day, as_of=AS_OF, loaded_at=LOADED_AT,
                           fail_on_error=False)
     return refresh.warehouse_summary(spark, wh_root)
+
+
+def daily_sales_approx(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    joined = sales.joined_lines(staging.stg_order_items(t.order_lines), staging.stg_orders(t.shop_orders),
+                                staging.stg_products(t.products, LOADED_AT))
+    return estimates.daily_sales_approx(joined)
+
+
+def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.product_reach_approx(_fact(_t(spark, root)))
+
+
+def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.order_value_quantiles(staging.stg_orders(_t(spark, root).shop_orders))
