@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
-from shopwarehouse.plans import (audits, calendars, customers, estimates, incremental, inventory, loads, products,
+from shopwarehouse.plans import (analytics, audits, calendars, customers, estimates, incremental, inventory, loads, products,
                                  quality, refresh, reports, sales, staging)
 from shopwarehouse.session import new_run_folder
 from shopwarehouse.sources import landing, schemas, stores
@@ -465,3 +465,27 @@ def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return estimates.order_value_quantiles(staging.stg_orders(_t(spark, root).shop_orders))
+
+
+def metric_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.metric_anomalies(_fact(_t(spark, root)))
+
+
+def inventory_reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.inventory_reorder_plan(_dim_products(t), _fact(t), AS_OF)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.demand_forecast(_fact(t), staging.distinct_movements(t.stock_moves), AS_OF)
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.churn_prediction(staging.stg_orders(t.shop_orders), _fact(t), AS_OF)
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.customer_clusters(staging.stg_orders(t.shop_orders), _fact(t), AS_OF)
