@@ -53,3 +53,9 @@ def round_half_up(x, places: int = 0) -> Column:
     """Round half away from zero, on the decimal value rather than the double."""
     col = F.col(x) if isinstance(x, str) else x
     return F.round(col.cast("decimal(38,10)"), places)
+
+
+def line_price(quantity, unit_price, discount_pct) -> Column:
+    """A line's charged price: quantity x unit price x (1 - discount), unrounded."""
+    q, u, d = (F.col(c) if isinstance(c, str) else c for c in (quantity, unit_price, discount_pct))
+    return q * u * (1 - d)

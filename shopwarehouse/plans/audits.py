@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwarehouse.functions.money import round_half_up, to_money
+from shopwarehouse.functions.money import line_price, round_half_up, to_money
 
 
 def _keys(df: DataFrame, col: str, flag: str) -> DataFrame:
@@ -51,7 +51,7 @@ def line_price_check(current: DataFrame, tolerance: float = 0.005) -> DataFrame:
     rows = current
     for c in cols:
         rows = rows.where(F.col(c).isNotNull())
-    expected = F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct"))
+    expected = line_price("quantity", "unit_price", "discount_pct")
     out = rows.select("order_item_id", *cols, expected.alias("expected_total"))
     out = out.withColumn("difference", F.col("total_price") - F.col("expected_total"))
     return out.where(F.abs("difference") > tolerance)

@@ -37,15 +37,23 @@ def joined_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     return items.join(prods, "product_id", "inner").join(heads, "order_id", "inner")
 
 
+def line_profit(rows: DataFrame) -> DataFrame:
+    """Add total_cost = cost_price x quantity and gross_profit = total_price - total_cost (NULL if an operand is)."""
+    total_cost = F.col("cost_price") * F.col("quantity")
+    return rows.withColumns({"total_cost": total_cost, "gross_profit": F.col("total_price") - total_cost})
+
+
+def lookback_filter(df: DataFrame, as_of, days: int = 3, date_col: str = "order_date") -> DataFrame:
+    """Rows dated on or after ``as_of - days``, with no upper bound; NULL dates are left out."""
+    return df.where(F.col(date_col) >= F.date_sub(F.lit(as_of).cast("date"), days))
+
+
 def fact_orders_from_staged(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The fact from staged frames (used by full and incremental builds)."""
-    rows = joined_lines(items, orders, products)
-    total_cost = F.col("cost_price") * F.col("quantity")
+    rows = line_profit(joined_lines(items, orders, products))
     return rows.select(
         "order_item_id", "order_id", "customer_id", "product_id", "category", "brand", "order_date",
-        "order_status", "quantity", "unit_price", "discount_pct", "total_price",
-        total_cost.alias("total_cost"),
-        (F.col("total_price") - total_cost).alias("gross_profit"),
+        "order_status", "quantity", "unit_price", "discount_pct", "total_price", "total_cost", "gross_profit",
         "return_status", "return_reason", "payment_method", "shipping_cost",
         return_flag("return_status").alias("is_returned"),
     )

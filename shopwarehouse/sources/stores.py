@@ -41,6 +41,12 @@ def write_partitioned(df: DataFrame, target: str, by: Sequence[str] | str, mode:
     return target
 
 
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a lazy model as a session view (staging); readers get its current plan."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def materialize_table(df: DataFrame, root: str, layer: str, name: str) -> str:
     """Rebuild a model in full at ``<root>/<layer>/<name>``."""
     return load_replace(df, f"{root.rstrip('/')}/{layer}/{name}")
