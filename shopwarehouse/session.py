@@ -43,8 +43,17 @@ def build_session(master: str | None = None, app_name: str = "shopwarehouse",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -54,18 +63,19 @@ def work_root(spark: SparkSession) -> str:
     a local-mode session without one gets a fresh folder of its own; on a
     cluster an unset checkpoint folder is an error.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    sc = _context(spark)
+    folder = sc.getCheckpointDir() if sc is not None else None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
+        if folder and sc is not None:
             sc.setCheckpointDir(folder)
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
         folder = tempfile.mkdtemp(prefix="shopwarehouse-")
-        sc.setCheckpointDir(folder)
-        folder = sc.getCheckpointDir() or folder
+        if sc is not None:
+            sc.setCheckpointDir(folder)
+            folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 
