@@ -350,7 +350,7 @@ def export_landing_day(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_master_once(spark: SparkSession, root: str) -> DataFrame:
     """Publish the product master as CSV unless already published; read the published copy."""
-    target = f"{new_run_folder(spark, 'published')}/reference/products"
+    target = f"{new_run_folder(spark, 'published')}/master/products"
     landing.sink_if_absent(_t(spark, root).products, target)
     return landing.csv_scan(spark, target, schemas.PRODUCTS)
 

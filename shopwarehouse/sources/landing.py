@@ -1,5 +1,5 @@
 """CSV landing folders: ``<root>/<folder>/<YYYY-MM-DD>/*.csv`` per daily drop,
-``<root>/reference/<name>`` for master data.
+``<root>/master/<name>`` for master data.
 
 CSV is written with a header, double quotes doubled inside quoted values and
 ``multiLine`` reads, so text with commas, quotes or line breaks, leading

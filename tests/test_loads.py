@@ -81,7 +81,7 @@ def test_landing_scan_ignores_other_files(spark, scratch_dir):
 
 def test_publish_once_keeps_first_copy(spark, sf_small, scratch_dir):
     products = source_scan(spark, sf_small, "products")
-    target = f"{scratch_dir}/reference/products"
+    target = f"{scratch_dir}/master/products"
     landing.sink_if_absent(products, target)
     landing.sink_if_absent(products.withColumn("selling_price", F.lit(1.0)), target)
     back = landing.csv_scan(spark, target, schemas.PRODUCTS)
