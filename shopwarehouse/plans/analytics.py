@@ -65,7 +65,7 @@ def metric_anomalies(fact: DataFrame, window_days: int = 28, min_history: int =
         "order_date", "category", "metric", "value",
         F.avg("value").over(w).alias("baseline_mean"), F.stddev_samp("value").over(w).alias("baseline_std"),
         F.count("value").over(w).alias("history"))
-    z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std")
+    z = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_std"))
     flagged = scored.where(F.col("value").isNotNull() & (F.col("history") >= min_history)
                            & (F.col("baseline_std") > 0)).withColumn("z_score", z)
     return flagged.where(F.abs("z_score") > threshold).select(
@@ -112,7 +112,7 @@ def inventory_reorder_plan(dim_products: DataFrame, fact: DataFrame, as_of=None,
         std.alias("demand_std"), F.lit(lead_time_days).cast("long").alias("lead_time_days"),
         safety.alias("safety_stock"), point.alias("reorder_point"), need.alias("needs_reorder"),
         qty.alias("reorder_qty"),
-        F.when(rate > 0, on_hand / rate).alias("days_of_cover"))
+        F.try_divide(on_hand.cast("double"), F.when(rate > 0, rate)).alias("days_of_cover"))
 
 
 # ---------------------------------------------------------- demand forecast

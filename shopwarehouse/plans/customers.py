@@ -184,7 +184,8 @@ def repeat_purchase_gaps(staged_orders: DataFrame) -> DataFrame:
             .groupBy("customer_id").agg(F.max("gap").alias("max_gap")))
     return counts.where(F.col("orders") >= 2).join(gaps, "customer_id", "inner").select(
         "customer_id", F.col("orders").cast("long").alias("orders"),
-        (F.datediff("last_day", "first_day") / (F.col("orders") - 1)).cast("double").alias("mean_gap_days"),
+        F.try_divide(F.datediff("last_day", "first_day").cast("double"),
+                     (F.col("orders") - 1).cast("double")).alias("mean_gap_days"),
         F.coalesce(F.col("max_gap"), F.lit(0)).cast("long").alias("max_gap_days"),
     )
 
