@@ -29,6 +29,11 @@ def _order_heads(shop_orders: DataFrame) -> DataFrame:
     return heads.join(landed, "order_id", "inner")
 
 
+def _referenced(shop_orders: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of the orders a micro-batch refers to (only these are staged for the batch)."""
+    return shop_orders.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def fact_rows_by_drop(lines: DataFrame, heads: DataFrame, products: DataFrame, lookback_days: int) -> DataFrame:
     """Fact rows for drop rows, each as of its own drop day; the latest kept day per line."""
     rows = first_per_key(lines, ["order_item_id", "landing_day"], [F.col("landing_day")])
@@ -50,10 +55,10 @@ def fact_rows_by_drop(lines: DataFrame, heads: DataFrame, products: DataFrame, l
 def run_fact_upsert(spark: SparkSession, stream: DataFrame, shop_orders: DataFrame, products: DataFrame,
                     target: str, work: str, checkpoint: str, lookback_days: int = 3) -> str:
     """Upsert each micro-batch of arriving lines into the fact at ``target`` by order_item_id."""
-    heads = _order_heads(shop_orders)
     prods = staging.stg_products(products)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        heads = _order_heads(_referenced(shop_orders, batch))
         rows = fact_rows_by_drop(batch, heads, prods, lookback_days)
         upsert_partitioned(spark, rows, target, "order_item_id", "order_date", f"{work}/stream_merge/{batch_id}")
 

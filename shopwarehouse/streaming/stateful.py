@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopwarehouse.functions.money import MONEY_SUM, as_double, msum_exact
+from shopwarehouse.plans import staging
 from shopwarehouse.streaming.sources import run_available
 
 
@@ -88,20 +89,22 @@ def first_line_rows(stream: DataFrame) -> DataFrame:
 REVENUE_KEYS = ["order_date", "category"]
 
 
-def run_daily_revenue(spark: SparkSession, stream: DataFrame, staged_orders: DataFrame, staged_products: DataFrame,
+def run_daily_revenue(spark: SparkSession, stream: DataFrame, shop_orders: DataFrame, staged_products: DataFrame,
                       result_root: str, checkpoint: str) -> str:
     """Live lines and revenue per order day and category, each line counted once.
 
-    Each micro-batch's first rows are joined to the order and product lists
+    Each micro-batch's first rows are joined to the staged orders they refer
+    to (only those orders are staged per batch) and to the staged products
     (unmatched lines are skipped), summed per group and added to the totals
     of the previous batch.  Totals are written per batch id, so a replayed
     batch rewrites the same snapshot.  Returns the snapshot folder root; see
     ``latest_snapshot``.
     """
-    orders = staged_orders.select("order_id", "order_date")
     prods = staged_products.select("product_id", "category")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        referenced = shop_orders.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        orders = staging.stg_orders(referenced).select("order_id", "order_date")
         rows = batch.join(orders, "order_id", "inner").join(prods, "product_id", "inner")
         delta = rows.groupBy(*REVENUE_KEYS).agg(F.count(F.lit(1)).alias("lines"),
                                               msum_exact("total_price").alias("revenue"))
