@@ -43,22 +43,27 @@ def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, by: str
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers: one row per known shopper, address dropped, load time stamped."""
     return staging.stg_customers(_t(spark, root).shoppers, LOADED_AT)
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Staged products: one row per product, creation date as a timestamp."""
     return staging.stg_products(_t(spark, root).products, LOADED_AT)
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders: one row per order, time split into timestamp and date."""
     return staging.stg_orders(_t(spark, root).shop_orders)
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order lines: the current version of each line, whole-number quantity."""
     return staging.stg_order_items(_t(spark, root).order_lines)
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every movement with product details, direction, sequence, running balance and neighbours."""
     t = _t(spark, root)
     return inventory.stock_ledger(t.stock_moves, t.products, LOADED_AT)
 
@@ -74,14 +79,17 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension with order history, tenure and frequency segment, published."""
     return _publish(spark, _dim_customers(_t(spark, root)), "core", "dim_customers")
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Marketing mart (recency, frequency, spend, projected value, lifecycle stage), published."""
     return _publish(spark, _clv(_t(spark, root)), "marketing", "customer_lifetime_value")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension with sales, returns, stock totals, age and segments, published."""
     return _publish(spark, _dim_products(_t(spark, root)), "core", "dim_products")
 
 
@@ -114,104 +122,129 @@ def _ledger(t: ShopTables) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: the 10 customers with the highest lifetime value."""
     return reports.top_customers(_dim_customers(_t(spark, root)), k=10)
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: customers, orders and revenue per lifecycle stage."""
     return reports.segment_summary(_clv(_t(spark, root)))
 
 
 def regional_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: customers, orders and lifetime value per state and city."""
     return reports.regional_performance(_dim_customers(_t(spark, root)))
 
 
 def category_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: share of lines returned or refunded per category."""
     return reports.category_return_rates(_fact(_t(spark, root)))
 
 
 def product_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: each product's revenue and share of all revenue."""
     return reports.product_revenue_share(_dim_products(_t(spark, root)))
 
 
 def stock_position(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: units in and out and closing stock per product."""
     return reports.stock_position(_dim_products(_t(spark, root)))
 
 
 def daily_margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: daily net revenue, profit and margin from the finance mart."""
     return reports.daily_margin_trend(_daily_sales(_t(spark, root)))
 
 
 def category_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: units, revenue, cost, profit and margin per category."""
     return reports.category_comparison(_daily_sales(_t(spark, root)))
 
 
 def discount_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard tile: lines, units, revenue, discount and profit per discount band."""
     return reports.discount_impact(_fact(_t(spark, root)))
 
 
 def weekly_sales_iso(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly sales per category on ISO weeks."""
     return reports.weekly_sales_iso(_fact(_t(spark, root)))
 
 
 def monthly_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per category on a gap-free month grid."""
     return reports.monthly_category_sales(_fact(_t(spark, root)))
 
 
 def new_customers_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by the day of their first registered order, with a running total."""
     return customers.new_customers_by_day(_dim_customers(_t(spark, root)))
 
 
 def return_reasons_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Returned lines, units and value per category and return reason."""
     return reports.return_reasons_summary(_fact(_t(spark, root)))
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 highest-revenue products of each category."""
     return reports.top_products_per_category(_dim_products(_t(spark, root)), k=5)
 
 
 def slow_moving_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Cold or never-sold products still holding stock, valued at cost."""
     return reports.slow_moving_stock(_dim_products(_t(spark, root)))
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and value per month, payment method and payment status."""
     return reports.payment_mix(staging.stg_orders(_t(spark, root).shop_orders))
 
 
 def product_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units, revenue and returned units per product and day."""
     return reports.product_daily_sales(_fact(_t(spark, root)))
 
 
 def guest_order_share(spark: SparkSession, root: str) -> DataFrame:
+    """Daily orders and value of guests, registered and unflagged orders."""
     return reports.guest_order_share(staging.stg_orders(_t(spark, root).shop_orders))
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cohort retention of registered customers."""
     return customers.customer_cohorts(staging.stg_orders(_t(spark, root).shop_orders))
 
 
 def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Average and longest gap between consecutive orders per customer."""
     return customers.repeat_purchase_gaps(staging.stg_orders(_t(spark, root).shop_orders))
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per ordering customer."""
     return customers.rfm_scores(_clv(_t(spark, root)))
 
 
 def daily_stock_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Daily movements, units and net change per category and direction."""
     return inventory.daily_stock_flows(_ledger(_t(spark, root)))
 
 
 def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Final ledger balance per product against its typed and untyped movements."""
     t = _t(spark, root)
     return inventory.stock_reconciliation(_ledger(t), staging.stg_products(t.products, LOADED_AT))
 
 
 def negative_stock_events(spark: SparkSession, root: str) -> DataFrame:
+    """Movements at which stock counted from the opening quantity drops below zero."""
     t = _t(spark, root)
     return inventory.negative_stock_events(_ledger(t), staging.stg_products(t.products, LOADED_AT))
 
 
 def daily_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closing stock per product with quiet days filled."""
     t = _t(spark, root)
     return inventory.daily_stock_snapshot(_ledger(t), staging.stg_products(t.products, LOADED_AT))
 
@@ -253,35 +286,42 @@ def order_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines whose stored total differs from quantity x price x (1 - discount)."""
     return audits.line_price_check(staging.current_lines(_t(spark, root).order_lines))
 
 
 def order_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored total differs from their lines plus shipping."""
     t = _t(spark, root)
     return audits.order_total_check(staging.stg_orders(t.shop_orders), staging.stg_order_items(t.order_lines))
 
 
 def duplicate_load_days(spark: SparkSession, root: str) -> DataFrame:
+    """Drop days loaded more than once, per transaction table."""
     t = _t(spark, root)
     return audits.duplicate_load_days({"shop_orders": t.shop_orders, "order_lines": t.order_lines,
                                        "stock_moves": t.stock_moves})
 
 
 def line_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that arrived in more than one drop, with first and last status."""
     return audits.line_version_history(_t(spark, root).order_lines)
 
 
 def lookback_miss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines a daily three-day-lookback merge never loads or leaves outdated."""
     t = _t(spark, root)
     return audits.lookback_miss_report(_fact(t), t.order_lines, t.shop_orders, lookback_days=3)
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per days between event date and drop day, per table."""
     t = _t(spark, root)
     return audits.late_arrival_profile(t.shop_orders, t.stock_moves)
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and keys referring to no parent, for each key reference of the staged tables."""
     t = _t(spark, root)
     return audits.orphan_references(staging.stg_order_items(t.order_lines), staging.stg_orders(t.shop_orders),
                                     staging.stg_products(t.products, LOADED_AT),
@@ -453,6 +493,7 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per category and brand with estimated distinct orders and customers."""
     t = _t(spark, root)
     joined = sales.joined_lines(staging.stg_order_items(t.order_lines), staging.stg_orders(t.shop_orders),
                                 staging.stg_products(t.products, LOADED_AT))
@@ -460,32 +501,39 @@ def daily_sales_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and estimated distinct registered buyers per product."""
     return estimates.product_reach_approx(_fact(_t(spark, root)))
 
 
 def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly median, 90th and 99th percentile of completed order values."""
     return estimates.order_value_quantiles(staging.stg_orders(_t(spark, root).shop_orders))
 
 
 def metric_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose revenue, orders or return rate per category leave their recent range."""
     return analytics.metric_anomalies(_fact(_t(spark, root)))
 
 
 def inventory_reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder proposal per product from stock, recent sales rate and lead time."""
     t = _t(spark, root)
     return analytics.inventory_reorder_plan(_dim_products(t), _fact(t), AS_OF)
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily unit forecast per product for the next four weeks."""
     t = _t(spark, root)
     return analytics.demand_forecast(_fact(t), staging.distinct_movements(t.stock_moves), AS_OF)
 
 
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Chance per registered customer of no order in the next 90 days."""
     t = _t(spark, root)
     return analytics.churn_prediction(staging.stg_orders(t.shop_orders), _fact(t), AS_OF)
 
 
 def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour clusters of registered customers (k-means on RFM and category mix)."""
     t = _t(spark, root)
     return analytics.customer_clusters(staging.stg_orders(t.shop_orders), _fact(t), AS_OF)
