@@ -57,20 +57,25 @@ def line_price_check(current: DataFrame, tolerance: float = 0.005) -> DataFrame:
     return out.where(F.abs("difference") > tolerance)
 
 
-def order_total_check(staged_orders: DataFrame, staged_items: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Orders whose total differs from their recomputed total by more than a half cent, or is NULL.
+def order_totals(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
+    """Each order's total as the shop computes it, with its number of lines.
 
-    expected = round(Σ line total_price + shipping, 2) (exact decimals, half
-    away from zero) when the status is exactly 'completed', else 0.  Lines
-    are summed per order before the join.
+    expected_amount = round(Σ line total_price + shipping, 2) (exact decimals,
+    half away from zero) when the status is exactly 'completed', else 0.
+    Lines are summed per order before the join, so the join is one-to-one.
     """
     per_order = staged_items.groupBy("order_id").agg(
         F.sum(to_money("total_price")).alias("lines_total"), F.count(F.lit(1)).alias("line_count"))
     rows = staged_orders.join(per_order, "order_id", "left")
     gross = F.coalesce(F.col("lines_total"), F.lit(0).cast("decimal(38,6)")) + to_money("shipping_cost")
     expected = F.when(F.col("order_status") == "completed", round_half_up(gross, 2).cast("double")).otherwise(F.lit(0.0))
-    out = rows.select("order_id", "order_status", "total_amount", expected.alias("expected_amount"),
-                      F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"))
+    return rows.select("order_id", "order_status", "total_amount", expected.alias("expected_amount"),
+                       F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"))
+
+
+def order_total_check(staged_orders: DataFrame, staged_items: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Orders whose total differs from their recomputed total by more than a half cent, or is NULL."""
+    out = order_totals(staged_orders, staged_items)
     return out.where(F.col("total_amount").isNull()
                      | (F.abs(F.col("total_amount") - F.col("expected_amount")) > tolerance))
 
