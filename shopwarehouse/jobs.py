@@ -537,3 +537,14 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour clusters of registered customers (k-means on RFM and category mix)."""
     t = _t(spark, root)
     return analytics.customer_clusters(staging.stg_orders(t.shop_orders), _fact(t), AS_OF)
+
+
+def stock_monthly_close(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly opening, inbound, outbound, adjustments and closing stock per product."""
+    t = _t(spark, root)
+    return inventory.stock_monthly_close(_ledger(t), staging.stg_products(t.products, LOADED_AT))
+
+
+def customer_reactivations(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per month who ordered again after more than 90 days without an order."""
+    return customers.customer_reactivations(staging.stg_orders(_t(spark, root).shop_orders), gap_days=90)

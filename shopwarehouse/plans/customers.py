@@ -216,3 +216,26 @@ def rfm_scores(clv: DataFrame, accuracy: int = 10000) -> DataFrame:
                       quintile_score(m, bounds("total_revenue")).alias("m_score"))
     return rows.withColumn("rfm_cell", F.concat(
         F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
+
+
+def customer_reactivations(staged_orders: DataFrame, gap_days: int = 90) -> DataFrame:
+    """Per month: registered customers who ordered again after more than ``gap_days`` days without an order.
+
+    A reactivation is an order day whose previous order day of the same
+    customer lies more than ``gap_days`` days before it.  The ordered pass
+    runs over distinct order days per customer (at most one row per calendar
+    day), so a customer with very many orders does not fill one task.
+    reactivated_customers counts distinct customers per month; their
+    returning orders count all orders on the reactivation days.
+    """
+    rows = _cohort_orders(staged_orders)
+    days = rows.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("orders"))
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = days.select("customer_id", "order_date", "orders",
+                       F.datediff("order_date", F.lag("order_date").over(w)).alias("gap"))
+    back = gaps.where(F.col("gap") > gap_days)
+    out = back.groupBy(F.trunc("order_date", "month").alias("month_start")).agg(
+        F.count_distinct("customer_id").alias("reactivated_customers"),
+        F.sum("orders").alias("returning_orders"), F.avg("gap").alias("mean_gap_days"))
+    return out.select("month_start", F.col("reactivated_customers").cast("long").alias("reactivated_customers"),
+                      F.col("returning_orders").cast("long").alias("returning_orders"), "mean_gap_days")

@@ -145,3 +145,31 @@ def daily_stock_snapshot(ledger: DataFrame, staged_products: DataFrame) -> DataF
         F.coalesce("movements", F.lit(0)).cast("long").alias("movements"),
         (F.col("inventory_qty") + F.coalesce(F.sum("net").over(w), F.lit(0))).cast("long").alias("closing_stock"),
     )
+
+
+def stock_monthly_close(ledger: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Per known product and month with movements: opening stock, inbound, outbound,
+    adjustments (including off-list types) and closing stock.
+
+    Opening stock of the first month is the master's inventory_qty (NULL
+    counts as 0); each later month opens with the previous close.  Movements
+    are summed per product and month first, so the ordered pass runs over
+    one row per month, however hot the product.  Movements without a date
+    are left out.
+    """
+    opening = staged_products.select("product_id", F.coalesce(F.col("inventory_qty"), F.lit(0)).alias("opening_qty"))
+    q, direction = F.col("quantity"), F.col("movement_direction")
+    rows = ledger.where(F.col("movement_date").isNotNull()).join(opening, "product_id", "inner")
+    monthly = rows.groupBy("product_id", F.trunc("movement_date", "month").alias("month_start")).agg(
+        F.first("opening_qty").alias("opening_qty"),
+        F.coalesce(F.sum(F.when(direction == "Inbound", q)), F.lit(0)).alias("inbound"),
+        F.coalesce(-F.sum(F.when(direction == "Outbound", q)), F.lit(0)).alias("outbound"),
+        F.coalesce(F.sum(F.when(~direction.isin("Inbound", "Outbound"), q)), F.lit(0)).alias("adjustments"),
+        F.coalesce(F.sum(q), F.lit(0)).alias("net"))
+    w = Window.partitionBy("product_id").orderBy("month_start")
+    before = F.coalesce(F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return monthly.select(
+        "product_id", "month_start", (F.col("opening_qty") + before).cast("long").alias("opening_stock"),
+        F.col("inbound").cast("long").alias("inbound"), F.col("outbound").cast("long").alias("outbound"),
+        F.col("adjustments").cast("long").alias("adjustments"),
+        (F.col("opening_qty") + before + F.col("net")).cast("long").alias("closing_stock"))
