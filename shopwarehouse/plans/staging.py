@@ -16,11 +16,12 @@ from shopwarehouse.operators.dedup import first_per_key, greatest_row_per_key, l
 
 
 def _ts(value) -> F.Column:
+    """A zone-free timestamp literal (the current local time when ``value`` is None)."""
     if value is None:
         return F.localtimestamp()
     if isinstance(value, str):
         value = datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def stg_customers(shoppers: DataFrame, loaded_at=None) -> DataFrame:
