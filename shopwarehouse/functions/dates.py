@@ -2,10 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_lit(value) -> Column:
+    """A date literal from a date, ISO text or column; today when ``value`` is None."""
+    if value is None:
+        return F.current_date()
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = date.fromisoformat(value)
+    return F.lit(value).cast("date")
+
+
+def timestamp_lit(value) -> Column:
+    """A zone-free timestamp literal; the current local time when ``value`` is None."""
+    if value is None:
+        return F.localtimestamp()
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 

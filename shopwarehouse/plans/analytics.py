@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwarehouse.functions.money import as_double, msum_exact
-from shopwarehouse.plans.customers import _date, registered_orders
+from shopwarehouse.functions.dates import date_lit
+from shopwarehouse.plans.customers import registered_orders
 from shopwarehouse.plans.quality import CATEGORIES
 
 # ---------------------------------------------------------------- anomalies
@@ -91,7 +92,7 @@ def inventory_reorder_plan(dim_products: DataFrame, fact: DataFrame, as_of=None,
     when stock on hand is at or below the reorder point, order up to
     rate x (lead time + review period) + safety, rounded up.
     """
-    end = _date(as_of)
+    end = date_lit(as_of)
     daily = product_daily_units(fact, F.date_sub(end, window_days), end)
     sums = daily.groupBy("product_id").agg(F.sum("units").alias("s1"), F.sum(F.col("units") ** 2).alias("s2"))
     n = float(window_days)
@@ -127,7 +128,7 @@ def demand_forecast(fact: DataFrame, movements: DataFrame, as_of=None, history_d
     movements (units = -quantity) with a flat week.  Forecasts are never
     negative.  Rows: products x horizon.
     """
-    end = _date(as_of)
+    end = date_lit(as_of)
     start = F.date_sub(end, history_days)
     daily = product_daily_units(fact, start, end)
     sales_moves = movements.where((F.col("movement_type") == "sale") & (F.to_date("movement_date") >= start)
@@ -201,7 +202,7 @@ def churn_labels(staged_orders: DataFrame, cutoff: Column, horizon_days: int) ->
 
 def churn_training_set(staged_orders: DataFrame, fact: DataFrame, as_of=None, horizon_days: int = 90) -> DataFrame:
     """Features at as_of - horizon and whether the customer then ordered within the horizon."""
-    cutoff = F.date_sub(_date(as_of), horizon_days)
+    cutoff = F.date_sub(date_lit(as_of), horizon_days)
     feats = churn_features(staged_orders, fact, cutoff)
     labels = churn_labels(staged_orders, cutoff, horizon_days)
     return feats.join(labels, "customer_id", "left").withColumn(
@@ -226,7 +227,7 @@ def churn_prediction(staged_orders: DataFrame, fact: DataFrame, as_of=None, hori
     scores their state at ``as_of``.
     """
     model = churn_model(churn_training_set(staged_orders, fact, as_of, horizon_days))
-    current = churn_features(staged_orders, fact, _date(as_of))
+    current = churn_features(staged_orders, fact, date_lit(as_of))
     scored = model.transform(current)
     p = vector_to_array("probability")[1]
     return scored.select(
@@ -250,7 +251,7 @@ def cluster_features(staged_orders: DataFrame, fact: DataFrame, as_of=None) -> D
     orders = registered_orders(staged_orders).where(F.col("customer_id").isNotNull()
                                                     & F.col("order_date").isNotNull())
     rfm = orders.groupBy("customer_id").agg(
-        F.datediff(_date(as_of), F.max("order_date")).cast("double").alias("recency_days"),
+        F.datediff(date_lit(as_of), F.max("order_date")).cast("double").alias("recency_days"),
         F.log1p(F.count(F.lit(1)).cast("double")).alias("log_frequency"),
         F.log1p(F.greatest(F.coalesce(as_double(msum_exact("total_amount")), F.lit(0.0)), F.lit(0.0)))
         .alias("log_monetary"))

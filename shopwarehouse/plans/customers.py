@@ -9,27 +9,15 @@ aggregation on the map side absorbs a customer with a large share of orders.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwarehouse.functions.dates import months_between_starts
+from shopwarehouse.functions.dates import date_lit, months_between_starts
 from shopwarehouse.functions.money import as_double, msum, msum_exact, safe_divide
 from shopwarehouse.functions.segments import (activity_segment, customer_value_segment, lifecycle_stage,
                                               purchase_frequency_segment)
 
 
-def _date(value) -> Column:
-    if value is None:
-        return F.current_date()
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, str):
-        value = date.fromisoformat(value)
-    return F.lit(value).cast("date")
-
-
 def registered_orders(staged_orders: DataFrame) -> DataFrame:
     """Orders whose guest flag is exactly false."""
     return staged_orders.where(F.col("is_guest") == F.lit(False))
@@ -64,7 +52,7 @@ def dim_customers(staged_customers: DataFrame, staged_orders: DataFrame, as_of=N
         *[c for c in DIM_CUSTOMER_COLUMNS[:12]],
         F.col("order_count").cast("long").alias("order_count"),
         "first_order_date", "most_recent_order_date", "lifetime_value",
-        F.datediff(_date(as_of), F.col("join_date")).cast("long").alias("days_as_customer"),
+        F.datediff(date_lit(as_of), F.col("join_date")).cast("long").alias("days_as_customer"),
         purchase_frequency_segment("order_count").alias("purchase_frequency_segment"),
     )
 
@@ -86,7 +74,7 @@ def customer_metrics(staged_orders: DataFrame, as_of=None) -> DataFrame:
         safe_divide(as_double("revenue_exact"), F.col("amounts")).alias("avg_order_value"),
         active_days.alias("active_days"),
         safe_divide(F.col("order_count"), active_days).alias("orders_per_day"),
-        F.datediff(_date(as_of), F.col("last_order")).cast("long").alias("days_since_last_order"),
+        F.datediff(date_lit(as_of), F.col("last_order")).cast("long").alias("days_since_last_order"),
     )
 
 

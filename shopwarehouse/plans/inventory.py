@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shopwarehouse.functions.segments import movement_direction
 from shopwarehouse.operators.running import running_scan
-from shopwarehouse.plans.staging import _ts, stg_products
+from shopwarehouse.functions.dates import timestamp_lit
+from shopwarehouse.plans.staging import stg_products
 
 LEDGER_COLUMNS = [
     "movement_id", "product_id", "sku", "product_name", "category", "movement_timestamp",
@@ -50,7 +51,7 @@ def stock_ledger(stock_moves: DataFrame, products: DataFrame, loaded_at=None) ->
         F.to_date("movement_timestamp").alias("movement_date"),
         "quantity", F.abs("quantity").cast("long").alias("absolute_quantity"), "movement_type",
         movement_direction("movement_type", "quantity").alias("movement_direction"),
-        "reference_id", "notes", _ts(loaded_at).alias("loaded_at"),
+        "reference_id", "notes", timestamp_lit(loaded_at).alias("loaded_at"),
         "movement_sequence_num", "running_inventory_balance",
         "previous_movement_time", "next_movement_time",
     )

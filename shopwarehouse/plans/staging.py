@@ -6,24 +6,14 @@ them, so filters and column choices of the model reach the raw scan.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwarehouse.functions.dates import timestamp_lit
 from shopwarehouse.functions.money import round_half_up
 from shopwarehouse.operators.dedup import first_per_key, greatest_row_per_key, latest_version
 
 
-def _ts(value) -> F.Column:
-    """A zone-free timestamp literal (the current local time when ``value`` is None)."""
-    if value is None:
-        return F.localtimestamp()
-    if isinstance(value, str):
-        value = datetime.fromisoformat(value)
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 def stg_customers(shoppers: DataFrame, loaded_at=None) -> DataFrame:
     """One row per known shopper.
 
@@ -36,7 +26,7 @@ def stg_customers(shoppers: DataFrame, loaded_at=None) -> DataFrame:
         "customer_id", "first_name", "last_name", "email", "phone", "city", "state", "zip_code",
         F.col("join_date").cast("date").alias("join_date"), "loyalty_tier", "segment",
         F.col("credit_score").cast("long").alias("credit_score"),
-        _ts(loaded_at).alias("loaded_at"),
+        timestamp_lit(loaded_at).alias("loaded_at"),
     )
 
 
@@ -50,7 +40,7 @@ def stg_products(products: DataFrame, loaded_at=None) -> DataFrame:
     return rows.select(
         "product_id", "sku", "name", "category", "subcategory", "brand", "cost_price",
         "selling_price", "weight", F.col("created_at").cast("timestamp_ntz").alias("created_at"),
-        "is_active", "inventory_qty", _ts(loaded_at).alias("loaded_at"),
+        "is_active", "inventory_qty", timestamp_lit(loaded_at).alias("loaded_at"),
     )
 
 
