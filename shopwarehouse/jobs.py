@@ -548,3 +548,9 @@ def stock_monthly_close(spark: SparkSession, root: str) -> DataFrame:
 def customer_reactivations(spark: SparkSession, root: str) -> DataFrame:
     """Customers per month who ordered again after more than 90 days without an order."""
     return customers.customer_reactivations(staging.stg_orders(_t(spark, root).shop_orders), gap_days=90)
+
+
+def return_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Returned lines per category by days from order to the drop carrying the return."""
+    t = _t(spark, root)
+    return audits.return_lag_profile(_fact(t), t.order_lines)

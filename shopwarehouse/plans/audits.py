@@ -177,3 +177,22 @@ def orphan_references(staged_items: DataFrame, staged_orders: DataFrame, staged_
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def return_lag_profile(fact: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Returned lines per category by days from the order date to the drop that first carried the return.
+
+    A line counts when its current version is returned or refunded (the
+    fact's flag) and its order date is known; its return drop is the earliest
+    drop day among its versions with a return flag.  share is the line's
+    share of its category's returned lines (a window over one row per lateness).
+    """
+    flagged = order_lines.where(F.coalesce(F.col("return_status") != "not_returned", F.lit(False)))
+    first_return = flagged.groupBy("order_item_id").agg(F.min("landing_day").alias("return_day"))
+    rows = (fact.where(F.col("is_returned") & F.col("order_date").isNotNull())
+            .join(first_return, "order_item_id", "inner"))
+    out = rows.groupBy("category", F.datediff("return_day", "order_date").cast("long").alias("days_to_return")) \
+        .agg(F.count(F.lit(1)).alias("returned_lines"))
+    total = F.sum("returned_lines").over(Window.partitionBy("category"))
+    return out.select("category", "days_to_return", F.col("returned_lines").cast("long").alias("returned_lines"),
+                      (F.col("returned_lines") / total).cast("double").alias("share"))
