@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm import language_id, quality
+from shopwarehouse.llm import decontamination, language_id, packing, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +35,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = quality.train(docs, _table(spark, root, "labels"))
     return docs.select("doc_id", quality.assess(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in benchmark windows, and the items they come from."""
+    found = decontamination.find_passages(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
+    items = F.array_join(F.array_sort("found.items"), ",")
+    return found.select("row.doc_id", "found.n_words", decontamination.words_hit(F.col("found")).alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), decontamination.is_contaminated(F.col("found")).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens in pieces of at most one sequence, and each piece's place in a packed sequence."""
+    pieces = packing.document_pieces(_table(spark, root, "documents").select("doc_id", "text"))
+    return packing.pack(pieces.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the least doc_id that it is linked to."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))

@@ -106,8 +106,12 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mixed((total[end] - total[start]) * _power(_BACK, len(values) + 1)[start])
 
 
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return span_hashes(_BYTE_VALUES[data], start, end)
+
+
 def word_hashes(data: np.ndarray, found: Words) -> np.ndarray:
-    return span_hashes(_BYTE_VALUES[data], found.start, found.end)
+    return byte_hashes(data, found.start, found.end)
 
 
 def window_hashes(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
