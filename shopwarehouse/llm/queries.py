@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm import decontamination, language_id, packing, quality, simhash
+from shopwarehouse.llm import decontamination, language_id, main_text, packing, personal_data, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,24 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the least doc_id that it is linked to."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, root, "pages").select("page_id", "url", main_text.extract(F.col("html"), main_text.train()).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, and the terms that give it away."""
+    spans = F.col("spans")
+
+    def listed(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter(spans, lambda s: s["kind"] != personal_data.TERM)
+    return personal_data.personal_data(_table(spark, root, "documents")).select(
+        "doc_id", *map(count, personal_data.PATTERNS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))

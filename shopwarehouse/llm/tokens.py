@@ -8,6 +8,7 @@ Each distinct piece of an Arrow batch is then encoded once.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shopwarehouse.llm.texts import LOWER, blocks, byte_hashes
 
@@ -56,7 +57,11 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start[filled], end[filled], np.searchsorted(offsets, start[filled], "right") - 1
 
 
-def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+# Pieces of Latin letters only, or of ASCII symbols only: lower case is all the normalising and cutting that they need.
+_SIMPLE = re.compile("[A-Za-z\\u00AA\\u00B5\\u00BA\\u00C0-\\u00D6\\u00D8-\\u00F6\\u00F8-\\u012F\\u0131-\\u024F]+|[!-&(-/:-@[-`{-~]+")
+
+
+def _joined_ids(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all pieces end to end, and how many each has."""
     mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
     ids = [np.zeros(0, np.uint32)]
@@ -68,46 +73,57 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray,
     return ids[ids != mark[0]], np.diff(marks, prepend=-1) - 1
 
 
+def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all pieces, in some order, with where each piece's begin and how many it has."""
+    simple = np.array([bool(_SIMPLE.fullmatch(piece)) for piece in pieces], bool)
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    few, few_sizes = _joined_ids(plain, [piece.lower() for piece, k in zip(pieces, simple) if k])
+    rest, rest_sizes = _joined_ids(tokenizer, [piece for piece, k in zip(pieces, simple) if not k])
+    size, begin = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+    size[simple], size[~simple] = few_sizes, rest_sizes
+    begin[simple], begin[~simple] = np.cumsum(few_sizes) - few_sizes, np.cumsum(rest_sizes) - rest_sizes + len(few)
+    return np.concatenate([few, rest]), begin, size
+
+
 def encode(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every text, each followed by END, end to end; and where each text begins (and the last one ends)."""
     column = pc.fill_null(column, "")
     whole = np.zeros(len(column), bool)
     for part in (_MARK, *(token.content for token in tokenizer.get_added_tokens_decoder().values())):
         whole |= pc.match_substring(column, part).to_numpy(zero_copy_only=False)
-    hashes, texts, distinct, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], {}, 0
-    cut = pc.if_else(pa.array(whole), "", column)
-    for data, offsets in blocks(cut):
+    parts, distinct = [], {}
+    for data, offsets in blocks(pc.if_else(pa.array(whole), "", column)):
         # A capital before a character beyond ASCII may form one letter with it: leave it as it is.
         data = np.where(np.append(data, np.uint8(0))[1:] < 128, LOWER[data], data)
         start, end, text = _pieces(data, offsets)
         hashed = byte_hashes(data, start, end)
-        new, first = np.unique(hashed, return_index=True)
+        new, first, which = np.unique(hashed, return_index=True, return_inverse=True)
         raw = data.tobytes()
         for key, a, b in zip(new.tolist(), start[first].tolist(), end[first].tolist()):
             if key not in distinct:
                 distinct[key] = raw[a:b].decode()
-        hashes.append(hashed)
-        texts.append(text + at)
-        at += len(offsets) - 1
-    hashed, text = np.concatenate(hashes), np.concatenate(texts)
+        parts.append((new, which.astype(np.int32), np.searchsorted(text, np.arange(len(offsets)))))
     known = np.array(sorted(distinct), np.uint64)
-    ids, size = _encode_pieces(tokenizer, [distinct[key] for key in known.tolist()])
-    which = np.searchsorted(known, hashed)
-    count = size[which]
-    taken = np.repeat((np.cumsum(size) - size)[which] - np.cumsum(count) + count, count) + np.arange(count.sum())
-    lengths = np.bincount(text, count, len(column)).astype(np.int64) + 1
-    own = {k: tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids for k in np.flatnonzero(whole).tolist()}
-    for k, found in own.items():
-        lengths[k] = len(found) + 1
-    begins = np.concatenate([[0], np.cumsum(lengths)])
-    out = np.full(begins[-1], END, np.uint32)
-    free = np.ones(len(out), bool)
-    free[begins[1:] - 1] = False
-    for k, found in own.items():
-        out[begins[k]:begins[k + 1] - 1] = found
-        free[begins[k]:begins[k + 1]] = False
-    out[free] = ids[taken]
-    return out, begins
+    ids, begin, size = _encode_pieces(tokenizer, [distinct.pop(key) for key in known.tolist()])
+    out, lengths, row = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
+    for new, which, pieces in parts:
+        which = np.searchsorted(known, new)[which]
+        count = size[which]
+        until = np.concatenate([[0], np.cumsum(count)])
+        taken = ids[np.repeat(begin[which] - until[:-1], count) + np.arange(until[-1])]
+        edges = until[pieces]
+        own = {k: tokenizer.encode(column[row + k].as_py(), add_special_tokens=False).ids for k in np.flatnonzero(whole[row:row + len(pieces) - 1]).tolist()}
+        at = 0
+        for k, found in own.items():
+            out += [np.insert(taken[edges[at]:edges[k]], edges[at + 1:k + 1] - edges[at], END), np.array([*found, END], np.uint32)]
+            at = k + 1
+        out.append(np.insert(taken[edges[at]:], edges[at + 1:] - edges[at], END))
+        lengths.append(np.diff(edges) + 1)
+        for k, found in own.items():
+            lengths[-1][k] = len(found) + 1
+        row += len(pieces) - 1
+    return np.concatenate(out), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
 
 
 def token_pieces(text: Column, size: int, folder: str | None = None) -> Column:
@@ -116,6 +132,8 @@ def token_pieces(text: Column, size: int, folder: str | None = None) -> Column:
 
     @arrow_udf("array<binary>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Spark runs a task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(held.value)
         for column in columns:
             ids, begins = encode(tokenizer, column)
