@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm import decontamination, language_id, main_text, packing, personal_data, quality, simhash
+from shopwarehouse.llm import decontamination, language_id, line_dedup, main_text, packing, personal_data, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +76,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter(spans, lambda s: s["kind"] != personal_data.TERM)
     return personal_data.personal_data(_table(spark, root, "documents")).select(
         "doc_id", *map(count, personal_data.PATTERNS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one, or it itself, has already shown."""
+    found = line_dedup.dedup_lines(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_lines", "n_removed", F.col("kept").alias("text"))

@@ -157,7 +157,8 @@ def _links(values: DataFrame, radius: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(key, fingerprint, component): documents linked by fingerprints within radius bits share the component of their least key.
 
-    Keys are whole numbers.  Null and empty texts have fingerprint 0 and are linked like any other.
+    Keys are whole numbers; rows that share one are one document, and a null key is never
+    the least unless no other is there.  Null and empty texts have fingerprint 0 and are linked like any other.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "simhash")
     docs.select(F.col(key).alias("id"), fingerprints(F.col(text), size).alias("value")).write.parquet(f"{folder}/fingerprints")
@@ -165,6 +166,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     # Equal fingerprints stand for each other: the least key is compared for all.
     every.groupBy("value").agg(F.min("id").alias("id")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    linked = connected_components(_links(distinct, radius))
+    linked = connected_components(_links(distinct.where("id is not null"), radius))
     component = distinct.join(linked, F.col("id") == F.col("node"), "left").select("value", F.coalesce("component", "id").alias("component"))
     return every.join(component, "value").select(F.col("id").alias(key), F.col("value").alias("fingerprint"), "component")
