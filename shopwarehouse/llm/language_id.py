@@ -165,7 +165,7 @@ def identify(text: Column, model: Model) -> Column:
                 bits = cross_entropies(learned, data, offsets)
                 first = np.sort(bits, axis=1)
                 best.append(bits.argmin(axis=1))
-                score.append(1 - first[:, 0] / first[:, 1] if bits.shape[1] > 1 else np.ones(len(bits)))
+                score.append(1 - first[:, 0] / np.maximum(first[:, 1], 1e-9) if bits.shape[1] > 1 else np.ones(len(bits)))
             yield pa.StructArray.from_arrays([pa.array(names[np.concatenate(best)], pa.string()), pa.array(np.concatenate(score), pa.float64())], ["lang", "score"])
 
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
