@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm import decontamination, language_id, line_dedup, main_text, packing, personal_data, quality, simhash
+from shopwarehouse.llm import decontamination, language_id, line_dedup, main_text, packing, passages, personal_data, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +82,9 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one, or it itself, has already shown."""
     found = line_dedup.dedup_lines(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_lines", "n_removed", F.col("kept").alias("text"))
+
+
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from every document because their passage has stood earlier, and a digest of those kept."""
+    return passages.dedup_passages(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

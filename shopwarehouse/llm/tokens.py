@@ -2,7 +2,7 @@
 
 The tokenizer drops white space and never merges a letter with a symbol, so a text can be
 cut at white space and between ASCII letters, digits and symbols before it is encoded.
-Each distinct piece of an Arrow batch is then encoded once.
+Each distinct piece is then encoded once; a worker remembers up to KNOWN_PIECES of them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ END = 0
 # A rare character that is encoded on its own marks where a piece ends; texts that hold it are encoded whole.
 _MARK = "\x01"
 _PIECES_AT_ONCE = 500
+KNOWN_PIECES = 1_000_000
 
 # Byte classes: white space, letters, symbols, digits, and those that may join with any
 # neighbour (the apostrophe, and characters beyond ASCII).
@@ -73,70 +74,87 @@ def _joined_ids(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np
     return ids[ids != mark[0]], np.diff(marks, prepend=-1) - 1
 
 
-def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of all pieces, in some order, with where each piece's begin and how many it has."""
-    simple = np.array([bool(_SIMPLE.fullmatch(piece)) for piece in pieces], bool)
-    plain = Tokenizer(tokenizer.model)
-    plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    few, few_sizes = _joined_ids(plain, [piece.lower() for piece, k in zip(pieces, simple) if k])
-    rest, rest_sizes = _joined_ids(tokenizer, [piece for piece, k in zip(pieces, simple) if not k])
-    size, begin = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
-    size[simple], size[~simple] = few_sizes, rest_sizes
-    begin[simple], begin[~simple] = np.cumsum(few_sizes) - few_sizes, np.cumsum(rest_sizes) - rest_sizes + len(few)
-    return np.concatenate([few, rest]), begin, size
+class Encoder:
+    """A tokenizer with the ids of the pieces it has met: by sorted hash, where a piece's ids begin and how many it has."""
 
+    def __init__(self, source: str):
+        self.tokenizer = Tokenizer.from_str(source)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.whole = [_MARK, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
+        self.forget()
 
-def encode(tokenizer: Tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def forget(self) -> None:
+        self.hashes, self.begin, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Encode new pieces."""
+        simple = np.array([bool(_SIMPLE.fullmatch(piece)) for piece in pieces], bool)
+        few, few_sizes = _joined_ids(self.plain, [piece.lower() for piece, k in zip(pieces, simple) if k])
+        rest, rest_sizes = _joined_ids(self.tokenizer, [piece for piece, k in zip(pieces, simple) if not k])
+        size = np.concatenate([self.size, few_sizes, rest_sizes]).astype(np.int32)
+        hashes = np.concatenate([self.hashes, hashes[simple], hashes[~simple]])
+        order = np.argsort(hashes, kind="stable")
+        begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(np.concatenate([few_sizes, rest_sizes])) - np.concatenate([few_sizes, rest_sizes])])
+        self.hashes, self.begin, self.size, self.ids = hashes[order], begin[order].astype(np.int32), size[order], np.concatenate([self.ids, few, rest])
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash, and whether it is known."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        return at, known
+
+
+def encode(encoder: Encoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every text, each followed by END, end to end; and where each text begins (and the last one ends)."""
     column = pc.fill_null(column, "")
     whole = np.zeros(len(column), bool)
-    for part in (_MARK, *(token.content for token in tokenizer.get_added_tokens_decoder().values())):
+    for part in encoder.whole:
         whole |= pc.match_substring(column, part).to_numpy(zero_copy_only=False)
-    parts, distinct = [], {}
-    for data, offsets in blocks(pc.if_else(pa.array(whole), "", column)):
+    out, lengths, row = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
+    for data, offsets in blocks(pc.if_else(pa.array(whole), "", column) if whole.any() else column):
         # A capital before a character beyond ASCII may form one letter with it: leave it as it is.
         data = np.where(np.append(data, np.uint8(0))[1:] < 128, LOWER[data], data)
         start, end, text = _pieces(data, offsets)
-        hashed = byte_hashes(data, start, end)
-        new, first, which = np.unique(hashed, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        for key, a, b in zip(new.tolist(), start[first].tolist(), end[first].tolist()):
-            if key not in distinct:
-                distinct[key] = raw[a:b].decode()
-        parts.append((new, which.astype(np.int32), np.searchsorted(text, np.arange(len(offsets)))))
-    known = np.array(sorted(distinct), np.uint64)
-    ids, begin, size = _encode_pieces(tokenizer, [distinct.pop(key) for key in known.tolist()])
-    out, lengths, row = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
-    for new, which, pieces in parts:
-        which = np.searchsorted(known, new)[which]
-        count = size[which]
+        hashes, first, which = np.unique(byte_hashes(data, start, end), return_index=True, return_inverse=True)
+        if len(encoder.hashes) > KNOWN_PIECES:
+            encoder.forget()
+        at, known = encoder.places(hashes)
+        if not known.all():
+            raw, new = data.tobytes(), first[~known]
+            encoder.learn(hashes[~known], [raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
+            at, _ = encoder.places(hashes)
+        count = encoder.size[at][which]
         until = np.concatenate([[0], np.cumsum(count)])
-        taken = ids[np.repeat(begin[which] - until[:-1], count) + np.arange(until[-1])]
-        edges = until[pieces]
-        own = {k: tokenizer.encode(column[row + k].as_py(), add_special_tokens=False).ids for k in np.flatnonzero(whole[row:row + len(pieces) - 1]).tolist()}
-        at = 0
+        taken = encoder.ids[np.repeat(encoder.begin[at][which] - until[:-1], count) + np.arange(until[-1])]
+        edges = until[np.searchsorted(text, np.arange(len(offsets)))]
+        own = {k: encoder.tokenizer.encode(column[row + k].as_py(), add_special_tokens=False).ids for k in np.flatnonzero(whole[row:row + len(offsets) - 1]).tolist()}
+        done = 0
         for k, found in own.items():
-            out += [np.insert(taken[edges[at]:edges[k]], edges[at + 1:k + 1] - edges[at], END), np.array([*found, END], np.uint32)]
-            at = k + 1
-        out.append(np.insert(taken[edges[at]:], edges[at + 1:] - edges[at], END))
+            out += [np.insert(taken[edges[done]:edges[k]], edges[done + 1:k + 1] - edges[done], END), np.array([*found, END], np.uint32)]
+            done = k + 1
+        out.append(np.insert(taken[edges[done]:], edges[done + 1:] - edges[done], END))
         lengths.append(np.diff(edges) + 1)
         for k, found in own.items():
             lengths[-1][k] = len(found) + 1
-        row += len(pieces) - 1
+        row += len(offsets) - 1
     return np.concatenate(out), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
 
 
 def token_pieces(text: Column, size: int, folder: str | None = None) -> Column:
     """Array per text: its ids in pieces of at most size tokens, each a binary of little-endian 32-bit ids."""
-    held = SparkSession.active().sparkContext.broadcast(tokenizer_json(folder))
+    # A worker keeps its copy of this for all its tasks, and with it the encoder.
+    held = SparkSession.active().sparkContext.broadcast({"source": tokenizer_json(folder)})
 
     @arrow_udf("array<binary>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark runs a task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(held.value)
+        if "encoder" not in held.value:
+            held.value["encoder"] = Encoder(held.value["source"])
         for column in columns:
-            ids, begins = encode(tokenizer, column)
+            ids, begins = encode(held.value["encoder"], column)
             pieces = -(-np.diff(begins) // size)
             until = np.concatenate([[0], np.cumsum(pieces)])
             start = np.repeat(begins[:-1], pieces) + size * (np.arange(until[-1]) - np.repeat(until[:-1], pieces))
