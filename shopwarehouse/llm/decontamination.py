@@ -24,7 +24,7 @@ from shopwarehouse.llm.texts import ALPHANUMERIC, LOWER, Texts, blocks, covered,
 WINDOW = 13
 # A document is contaminated if at least one in so many of its words lies in a benchmark window.
 CONTAMINATED_ONE_IN = 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 # Benchmark text that is sent to the executors at once; a larger benchmark is searched in parts.
 PART_BYTES = 64 << 20
 # Windows that are searched at once.

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwarehouse.llm.texts import NOT_SPACE, Texts, Words, blocks, word_hashes, words
@@ -38,8 +38,8 @@ def groups(docs: DataFrame, text: str = "text") -> int:
     return 1 << max(2 * partitions, total // GROUP_BYTES).bit_length()
 
 
-def dealt(docs: DataFrame, count: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    return docs.select(F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("block"), F.col(key).alias("key"), F.col(text).alias("text"))
+def dealt(docs: DataFrame, count: int, key: str = "doc_id", text: str = "text", *more: Column) -> DataFrame:
+    return docs.select(F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("block"), F.col(key).alias("key"), F.col(text).alias("text"), *more)
 
 
 def by_range(hashes: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:

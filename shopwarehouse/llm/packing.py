@@ -154,5 +154,5 @@ def document_pieces(docs: DataFrame, text: str = "text", capacity: int = CAPACIT
     token, which is all that a null or empty text has.
     """
     cut = docs.select(F.struct("*").alias("row"), token_pieces(F.col(text), capacity, tokenizer_folder).alias("pieces"))
-    return cut.select("row", F.posexplode("pieces").alias("piece", "ids")).select(
+    return cut.select("row", F.posexplode_outer("pieces").alias("piece", "ids")).select(
         "row", "piece", (F.col("piece").cast("long") * capacity).alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")

@@ -84,13 +84,14 @@ def dedup_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     that share a key, the one with the smaller text comes first.
     """
     count = groups(docs, text)
+    ranges = count // 2
     block = dealt(docs, count, key, text)
 
     def send_anchors(table: pa.Table) -> pa.Table:
         number = table["block"][0].as_py()
         _, hashed = _anchors(*block_words(in_order(table)["text"]))
         hashed = np.unique(hashed)
-        rows = [(part, packed(hashed[k])) for part, k in by_range(hashed, count)]
+        rows = [(part, packed(hashed[k])) for part, k in by_range(hashed, ranges)]
         return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([number] * len(rows), pa.int32()),
                          "hashes": pa.array([r[1] for r in rows], pa.binary())})
 
@@ -108,7 +109,7 @@ def dedup_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             start, hashed = start[near[start]], hashed[near[start]]
             distinct, first = np.unique(hashed, return_index=True)
             keys = table["key"].fill_null(int(_FIRST_KEY)).to_numpy().astype(np.int64)[text[start[first]]]
-            rows = [(part, packed(distinct[k]), packed(keys[k])) for part, k in by_range(distinct, count)]
+            rows = [(part, packed(distinct[k]), packed(keys[k])) for part, k in by_range(distinct, ranges)]
         number = table["block"][0].as_py() if rows else 0
         return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([number] * len(rows), pa.int32()),
                          "hashes": pa.array([r[1] for r in rows], pa.binary()), "keys": pa.array([r[2] for r in rows], pa.binary())})

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm import decontamination, language_id, line_dedup, main_text, packing, passages, personal_data, quality, simhash
+from shopwarehouse.llm import decontamination, katz, language_id, line_dedup, main_text, packing, passages, personal_data, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document because their passage has stood earlier, and a digest of those kept."""
     return passages.dedup_passages(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a backoff model of the documents outside fold 0 of 10."""
+    return katz.score_documents(_table(spark, root, "documents"), F.coalesce(_fold(10) != 0, F.lit(True)))

@@ -43,6 +43,7 @@ class Words(NamedTuple):
 
 def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
     """The column's texts in blocks of about block_bytes; a longer text is a block of its own.  Null is the empty text."""
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column, "")

@@ -112,7 +112,9 @@ def encode(encoder: Encoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     whole = np.zeros(len(column), bool)
     for part in encoder.whole:
         whole |= pc.match_substring(column, part).to_numpy(zero_copy_only=False)
-    out, lengths, row = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
+    # A text has no more ids than bytes, END aside; memory that is not filled is not taken.
+    out = np.empty(column.nbytes + len(column) + 1, np.uint32)
+    begins, row, filled = np.zeros(len(column) + 1, np.int64), 0, 0
     for data, offsets in blocks(pc.if_else(pa.array(whole), "", column) if whole.any() else column):
         # A capital before a character beyond ASCII may form one letter with it: leave it as it is.
         data = np.where(np.append(data, np.uint8(0))[1:] < 128, LOWER[data], data)
@@ -129,17 +131,14 @@ def encode(encoder: Encoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         until = np.concatenate([[0], np.cumsum(count)])
         taken = encoder.ids[np.repeat(encoder.begin[at][which] - until[:-1], count) + np.arange(until[-1])]
         edges = until[np.searchsorted(text, np.arange(len(offsets)))]
-        own = {k: encoder.tokenizer.encode(column[row + k].as_py(), add_special_tokens=False).ids for k in np.flatnonzero(whole[row:row + len(offsets) - 1]).tolist()}
-        done = 0
-        for k, found in own.items():
-            out += [np.insert(taken[edges[done]:edges[k]], edges[done + 1:k + 1] - edges[done], END), np.array([*found, END], np.uint32)]
-            done = k + 1
-        out.append(np.insert(taken[edges[done]:], edges[done + 1:] - edges[done], END))
-        lengths.append(np.diff(edges) + 1)
-        for k, found in own.items():
-            lengths[-1][k] = len(found) + 1
+        for k, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist()), row):
+            found = encoder.tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids if whole[k] else taken[a:b]
+            out[filled:filled + len(found)] = found
+            filled += len(found) + 1
+            out[filled - 1] = END
+            begins[k + 1] = filled
         row += len(offsets) - 1
-    return np.concatenate(out), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+    return out[:filled], begins
 
 
 def token_pieces(text: Column, size: int, folder: str | None = None) -> Column:
@@ -158,8 +157,8 @@ def token_pieces(text: Column, size: int, folder: str | None = None) -> Column:
             pieces = -(-np.diff(begins) // size)
             until = np.concatenate([[0], np.cumsum(pieces)])
             start = np.repeat(begins[:-1], pieces) + size * (np.arange(until[-1]) - np.repeat(until[:-1], pieces))
-            edges = np.append(start, begins[-1]) * 4
-            binary = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])
-            yield pa.ListArray.from_arrays(pa.array(until, pa.int32()), binary.cast(pa.binary()))
+            edges = (np.append(start, begins[-1]) * 4).astype(np.int32)
+            binary = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+            yield pa.ListArray.from_arrays(pa.array(until, pa.int32()), binary)
 
     return cut(text)
