@@ -163,7 +163,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     one by one with ADDED on each count, score of the backoff model.
     """
     count = groups(docs, text)
-    ranges = count // 2
+    ranges = count // 4
     block = dealt(docs, count, key, text, F.coalesce(training, F.lit(False)).alias("training"))
     answer = "block int, kind int, part int, values binary"
     counted = block.groupBy("block").applyInArrow(_send_counts(ranges), "kind int, part int, block int, hashes binary, counts binary").groupBy("kind", "part").applyInArrow(

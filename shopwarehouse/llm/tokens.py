@@ -115,7 +115,7 @@ def encode(encoder: Encoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # A text has no more ids than bytes, END aside; memory that is not filled is not taken.
     out = np.empty(column.nbytes + len(column) + 1, np.uint32)
     begins, row, filled = np.zeros(len(column) + 1, np.int64), 0, 0
-    for data, offsets in blocks(pc.if_else(pa.array(whole), "", column) if whole.any() else column):
+    for data, offsets in blocks(pc.if_else(pa.array(whole), "", column) if whole.any() else column, 1 << 20):
         # A capital before a character beyond ASCII may form one letter with it: leave it as it is.
         data = np.where(np.append(data, np.uint8(0))[1:] < 128, LOWER[data], data)
         start, end, text = _pieces(data, offsets)
