@@ -79,5 +79,14 @@ def landing_day_sink(df: DataFrame, root: str, folder: str, day: date | str) ->
 
 
 def sink_if_absent(df: DataFrame, path: str) -> str:
-    """Publish ``df`` as header CSV once: if ``path`` already exists nothing is written."""
-    return csv_sink(df, path, mode="ignore")
+    """Publish ``df`` as header CSV once: if ``path`` already holds published lines nothing is written.
+
+    A folder left by an attempt that never finished holds none.
+    """
+    try:
+        if not df.sparkSession.read.text(path).isEmpty():
+            return path
+    except Exception as exc:  # the reader raises when the path is missing
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    return csv_sink(df, path, mode="append")

@@ -64,11 +64,11 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, columns: Se
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark write (its success marker)."""
+    """True when ``path`` holds finished Parquet files, with or without a success marker (some clusters write none)."""
     try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+        spark.read.parquet(path)
         return True
-    except Exception as exc:  # the reader raises when the path is missing
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except Exception as exc:  # the reader raises when the path is missing or has no finished file
+        if any(reason in str(exc) for reason in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")):
             return False
         raise

@@ -16,50 +16,38 @@ from shopwarehouse.plans import staging
 from shopwarehouse.streaming.sources import run_available
 
 
-def _arrival(df: DataFrame) -> DataFrame:
-    return df.withColumn("__arrival", F.col("landing_day").cast("timestamp"))
-
-
-def dedup_line_versions(stream: DataFrame, delay: str = "3 days") -> DataFrame:
+def dedup_line_versions(stream: DataFrame) -> DataFrame:
     """Pass on the first row of each (order_item_id, landing_day) version.
 
-    Copies of a version arrive with the same drop day, so deduplication state
-    only needs to cover the drop day plus ``delay``: the watermark on the drop
-    day evicts it after that, which keeps the state bounded.
+    Drops may arrive in any order and however late, so the state keeps every version's key.
     """
-    columns = stream.columns
-    deduped = (_arrival(stream).withWatermark("__arrival", delay)
-               .dropDuplicatesWithinWatermark(["order_item_id", "landing_day"]))
-    return deduped.select(*columns)
+    return stream.dropDuplicates(["order_item_id", "landing_day"])
 
 
-def run_dedup_lines(stream: DataFrame, store: str, checkpoint: str, delay: str = "3 days") -> str:
-    run_available(dedup_line_versions(stream, delay).writeStream.format("parquet").outputMode("append"),
+def run_dedup_lines(stream: DataFrame, store: str, checkpoint: str) -> str:
+    run_available(dedup_line_versions(stream).writeStream.format("parquet").outputMode("append"),
                   checkpoint, store)
     return store
 
 
-def stock_balance(stream: DataFrame, delay: str = "3 days") -> DataFrame:
+def stock_balance(stream: DataFrame) -> DataFrame:
     """Per product: distinct movements, balance and latest movement time.
 
-    Repeats of a movement are copies sent with the same drop day, so they are
-    removed with bounded state; the balance state holds one row per product.
-    Late movements count whenever they arrive.
+    Late movements count whenever they arrive: the state keeps every movement's key,
+    and one row per product.
     """
-    moves = (_arrival(stream).withWatermark("__arrival", delay)
-             .dropDuplicatesWithinWatermark(["movement_id"]))
-    return moves.groupBy("product_id").agg(
+    return stream.dropDuplicates(["movement_id"]).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("balance"),
         F.max("movement_date").alias("last_movement_time"))
 
 
-def run_stock_balance(stream: DataFrame, result: str, checkpoint: str, delay: str = "3 days") -> str:
+def run_stock_balance(stream: DataFrame, result: str, checkpoint: str) -> str:
     """Keep ``result`` equal to the balances after the latest micro-batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.select("product_id", F.col("movements").cast("long").alias("movements"),
                      F.col("balance").cast("long").alias("balance"),
                      "last_movement_time").write.mode("overwrite").parquet(result)
-    run_available(stock_balance(stream, delay).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_available(stock_balance(stream).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return result
 
 

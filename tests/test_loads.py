@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,12 @@ def test_publish_once_keeps_first_copy(spark, sf_small, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, products.collect()), key=str)
 
 
+def test_publish_after_an_attempt_that_never_finished(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/master/_temporary/0")
+    landing.sink_if_absent(spark.range(3), f"{scratch_dir}/master")
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/master").count() == 3
+
+
 def test_calendars_on_known_days(spark):
     days = calendars.days_between(spark, "2025-01-01", "2025-05-31")
     iso = {r["date_day"].isoformat(): r for r in calendars.date_dimension(days).collect()}
