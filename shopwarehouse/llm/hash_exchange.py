@@ -2,8 +2,8 @@
 
 Documents are dealt into blocks by key.  A block sends its distinct hashes, sorted, to the
 ranges of the hash space that they fall in; a range holds what all blocks have of it and can
-answer each.  A row carries many hashes, with their high bytes together, which compress well
-because they are sorted.
+answer each.  A row carries many hashes, compressed with their high bytes together, which
+take little room because they are sorted.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +23,13 @@ GROUP_BYTES = 16 << 20
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all first bytes before all second ones, and so on."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers as compressed bytes, all first bytes before all second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
 
 
 def unpacked(data: bytes, kind) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def groups(docs: DataFrame, text: str = "text") -> int:
