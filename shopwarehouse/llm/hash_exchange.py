@@ -32,11 +32,11 @@ def unpacked(data: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def groups(docs: DataFrame, text: str = "text") -> int:
+def groups(docs: DataFrame, text: str = "text", per_partition: int = 2) -> int:
     """Number of blocks, and of ranges: enough to keep each small and to spread them evenly over the partitions.  A power of 2."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return 1 << max(2 * partitions, total // GROUP_BYTES).bit_length()
+    return 1 << max(per_partition * partitions, total // GROUP_BYTES).bit_length()
 
 
 def dealt(docs: DataFrame, count: int, key: str = "doc_id", text: str = "text", *more: Column) -> DataFrame:

@@ -162,7 +162,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     text has.  Scores are log10 probabilities of the whole text: base_score of its words
     one by one with ADDED on each count, score of the backoff model.
     """
-    count = groups(docs, text)
+    count = groups(docs, text, per_partition=1)
     ranges = count // 4
     block = dealt(docs, count, key, text, F.coalesce(training, F.lit(False)).alias("training"))
     answer = "block int, kind int, part int, values binary"
