@@ -47,8 +47,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place of every document's tokens in sequences."""
-    pieces = packing.document_pieces(docs.select("doc_id", "text"))
-    return packing.pack(pieces.select("row.doc_id", "piece", "start", "length"))
+    return packing.pack(packing.document_lengths(docs))
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from shopwarehouse.llm.tokens import token_pieces
+from shopwarehouse.llm.tokens import token_counts, token_pieces
 from shopwarehouse.session import new_run_folder
 
 CAPACITY = 2_048
@@ -156,3 +156,11 @@ def document_pieces(docs: DataFrame, text: str = "text", capacity: int = CAPACIT
     cut = docs.select(F.struct("*").alias("row"), token_pieces(F.col(text), capacity, tokenizer_folder).alias("pieces"))
     return cut.select("row", F.posexplode_outer("pieces").alias("piece", "ids")).select(
         "row", "piece", (F.col("piece").cast("long") * capacity).alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
+
+
+def document_lengths(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, tokenizer_folder: str | None = None) -> DataFrame:
+    """(key, piece, start, length) of the pieces that document_pieces cuts, without their ids."""
+    counted = docs.select(key, token_counts(F.col(text), tokenizer_folder).alias("tokens"))
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(capacity).cast("long")))
+    return counted.select(key, "tokens", start.alias("start")).select(
+        key, (F.col("start") / capacity).cast("int").alias("piece"), "start", F.least(F.col("tokens") - F.col("start"), F.lit(capacity)).cast("long").alias("length"))

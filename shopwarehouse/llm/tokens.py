@@ -27,6 +27,7 @@ END = 0
 # A rare character that is encoded on its own marks where a piece ends; texts that hold it are encoded whole.
 _MARK = "\x01"
 _PIECES_AT_ONCE = 500
+_TEXTS_AT_ONCE = 200
 KNOWN_PIECES = 1_000_000
 
 # Byte classes: white space, letters, symbols, digits, and those that may join with any
@@ -141,19 +142,40 @@ def encode(encoder: Encoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out[:filled], begins
 
 
+def _shared(folder: str | None):
+    """The tokenizer's file for all workers.  A worker keeps its copy for all its tasks, and with it the encoder."""
+    return SparkSession.active().sparkContext.broadcast({"source": tokenizer_json(folder)})
+
+
+def _encoder(held: dict) -> Encoder:
+    # Spark runs a task per core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    if "encoder" not in held:
+        held["encoder"] = Encoder(held["source"])
+    return held["encoder"]
+
+
+def token_counts(text: Column, folder: str | None = None) -> Column:
+    """Number of ids per text, END included.  Ids are dropped as soon as they are counted."""
+    held = _shared(folder)
+
+    @arrow_udf("long")
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            counts = [np.diff(encode(_encoder(held.value), column.slice(k, _TEXTS_AT_ONCE))[1]) for k in range(0, len(column), _TEXTS_AT_ONCE)]
+            yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
+
+    return count(text)
+
+
 def token_pieces(text: Column, size: int, folder: str | None = None) -> Column:
     """Array per text: its ids in pieces of at most size tokens, each a binary of little-endian 32-bit ids."""
-    # A worker keeps its copy of this for all its tasks, and with it the encoder.
-    held = SparkSession.active().sparkContext.broadcast({"source": tokenizer_json(folder)})
+    held = _shared(folder)
 
     @arrow_udf("array<binary>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark runs a task per core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if "encoder" not in held.value:
-            held.value["encoder"] = Encoder(held.value["source"])
         for column in columns:
-            ids, begins = encode(held.value["encoder"], column)
+            ids, begins = encode(_encoder(held.value), column)
             pieces = -(-np.diff(begins) // size)
             until = np.concatenate([[0], np.cumsum(pieces)])
             start = np.repeat(begins[:-1], pieces) + size * (np.arange(until[-1]) - np.repeat(until[:-1], pieces))

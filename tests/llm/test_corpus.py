@@ -110,6 +110,13 @@ def test_packing_is_gapless_and_tight(docs, texts):
     assert by_sequence.ngroups <= 1.05 * rows.length.sum() / 64 + 1
 
 
+def test_lengths_without_ids_are_those_of_the_pieces(docs):
+    columns = ["doc_id", "piece", "start", "length"]
+    pieces = packing.document_pieces(docs, capacity=64).select("row.doc_id", *columns[1:])
+    lengths = packing.document_lengths(docs, capacity=64).select(columns)
+    assert sorted(map(tuple, pieces.collect())) == sorted(map(tuple, lengths.collect()))
+
+
 def test_personal_data_and_disclosing_terms(spark):
     # Names, addresses and numbers are made up for the test.
     rows = [(1, "Write to Zorba at z@mail.example today"), (2, "Here Zorba has z@mail.example again"), (3, None), (4, "call +1 (555) 123-4567, not 999.1.1.1 but 10.0.0.1 "),
