@@ -28,6 +28,7 @@ END = 0
 _MARK = "\x01"
 _PIECES_AT_ONCE = 500
 _TEXTS_AT_ONCE = 200
+_BLOCK_BYTES = 1 << 20
 KNOWN_PIECES = 1_000_000
 
 # Byte classes: white space, letters, symbols, digits, and those that may join with any
@@ -79,6 +80,8 @@ class Encoder:
     """A tokenizer with the ids of the pieces it has met: by sorted hash, where a piece's ids begin and how many it has."""
 
     def __init__(self, source: str):
+        # Spark runs a task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(source)
         self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -107,6 +110,38 @@ class Encoder:
         return at, known
 
 
+def _parts(data: np.ndarray) -> list[tuple[int, int]]:
+    """A long text cut before white space into parts of about _BLOCK_BYTES."""
+    edges = [0]
+    while len(data) - edges[-1] > _BLOCK_BYTES:
+        at = edges[-1] + _BLOCK_BYTES
+        while at < len(data) and _CLASS[data[at]] != _SPACE:
+            at += 1
+        if at == len(data):
+            break
+        edges.append(at)
+    return list(zip(edges, [*edges[1:], len(data)]))
+
+
+def _block_ids(encoder: Encoder, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a block's texts end to end, and where each text begins (and the last one ends)."""
+    # A capital before a character beyond ASCII may form one letter with it: leave it as it is.
+    data = np.where(np.append(data, np.uint8(0))[1:] < 128, LOWER[data], data)
+    start, end, text = _pieces(data, offsets)
+    hashes, first, which = np.unique(byte_hashes(data, start, end), return_index=True, return_inverse=True)
+    if len(encoder.hashes) > KNOWN_PIECES:
+        encoder.forget()
+    at, known = encoder.places(hashes)
+    if not known.all():
+        raw, new = data.tobytes(), first[~known]
+        encoder.learn(hashes[~known], [raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
+        at, _ = encoder.places(hashes)
+    count = encoder.size[at][which]
+    until = np.concatenate([[0], np.cumsum(count)])
+    taken = encoder.ids[np.repeat(encoder.begin[at][which] - until[:-1], count) + np.arange(until[-1])]
+    return taken, until[np.searchsorted(text, np.arange(len(offsets)))]
+
+
 def encode(encoder: Encoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of every text, each followed by END, end to end; and where each text begins (and the last one ends)."""
     column = pc.fill_null(column, "")
@@ -116,53 +151,34 @@ def encode(encoder: Encoder, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # A text has no more ids than bytes, END aside; memory that is not filled is not taken.
     out = np.empty(column.nbytes + len(column) + 1, np.uint32)
     begins, row, filled = np.zeros(len(column) + 1, np.int64), 0, 0
-    for data, offsets in blocks(pc.if_else(pa.array(whole), "", column) if whole.any() else column, 1 << 20):
-        # A capital before a character beyond ASCII may form one letter with it: leave it as it is.
-        data = np.where(np.append(data, np.uint8(0))[1:] < 128, LOWER[data], data)
-        start, end, text = _pieces(data, offsets)
-        hashes, first, which = np.unique(byte_hashes(data, start, end), return_index=True, return_inverse=True)
-        if len(encoder.hashes) > KNOWN_PIECES:
-            encoder.forget()
-        at, known = encoder.places(hashes)
-        if not known.all():
-            raw, new = data.tobytes(), first[~known]
-            encoder.learn(hashes[~known], [raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
-            at, _ = encoder.places(hashes)
-        count = encoder.size[at][which]
-        until = np.concatenate([[0], np.cumsum(count)])
-        taken = encoder.ids[np.repeat(encoder.begin[at][which] - until[:-1], count) + np.arange(until[-1])]
-        edges = until[np.searchsorted(text, np.arange(len(offsets)))]
-        for k, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist()), row):
-            found = encoder.tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids if whole[k] else taken[a:b]
-            out[filled:filled + len(found)] = found
-            filled += len(found) + 1
-            out[filled - 1] = END
-            begins[k + 1] = filled
+    for data, offsets in blocks(pc.if_else(pa.array(whole), "", column) if whole.any() else column, _BLOCK_BYTES):
+        for a, b in _parts(data) if len(offsets) == 2 else [(0, len(data))]:
+            taken, edges = _block_ids(encoder, data[a:b], np.minimum(offsets, b - a))
+            for k, (start, end) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist()), row):
+                found = encoder.tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids if whole[k] else taken[start:end]
+                out[filled:filled + len(found)] = found
+                filled += len(found)
+                if b == len(data):
+                    out[filled] = END
+                    filled += 1
+                    begins[k + 1] = filled
         row += len(offsets) - 1
     return out[:filled], begins
 
 
 def _shared(folder: str | None):
-    """The tokenizer's file for all workers.  A worker keeps its copy for all its tasks, and with it the encoder."""
     return SparkSession.active().sparkContext.broadcast({"source": tokenizer_json(folder)})
 
 
-def _encoder(held: dict) -> Encoder:
-    # Spark runs a task per core already.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if "encoder" not in held:
-        held["encoder"] = Encoder(held["source"])
-    return held["encoder"]
-
-
 def token_counts(text: Column, folder: str | None = None) -> Column:
-    """Number of ids per text, END included.  Ids are dropped as soon as they are counted."""
+    """Number of ids per text, END included.  Ids are dropped once counted, and the encoder with its task."""
     held = _shared(folder)
 
     @arrow_udf("long")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(held.value["source"])
         for column in columns:
-            counts = [np.diff(encode(_encoder(held.value), column.slice(k, _TEXTS_AT_ONCE))[1]) for k in range(0, len(column), _TEXTS_AT_ONCE)]
+            counts = [np.diff(encode(encoder, column.slice(k, _TEXTS_AT_ONCE))[1]) for k in range(0, len(column), _TEXTS_AT_ONCE)]
             yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count(text)
@@ -174,8 +190,11 @@ def token_pieces(text: Column, size: int, folder: str | None = None) -> Column:
 
     @arrow_udf("array<binary>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker keeps its copy of the broadcast for all its tasks, and with it the encoder.
+        if "encoder" not in held.value:
+            held.value["encoder"] = Encoder(held.value["source"])
         for column in columns:
-            ids, begins = encode(_encoder(held.value), column)
+            ids, begins = encode(held.value["encoder"], column)
             pieces = -(-np.diff(begins) // size)
             until = np.concatenate([[0], np.cumsum(pieces)])
             start = np.repeat(begins[:-1], pieces) + size * (np.arange(until[-1]) - np.repeat(until[:-1], pieces))
