@@ -44,28 +44,27 @@ def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, by: str
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     """Staged customers: one row per known shopper, address dropped, load time stamped."""
-    return staging.stg_customers(_t(spark, root).shoppers, LOADED_AT)
+    return stores.materialize_view(staging.stg_customers(_t(spark, root).shoppers, LOADED_AT), "stg_customers")
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
     """Staged products: one row per product, creation date as a timestamp."""
-    return staging.stg_products(_t(spark, root).products, LOADED_AT)
+    return stores.materialize_view(staging.stg_products(_t(spark, root).products, LOADED_AT), "stg_products")
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
     """Staged orders: one row per order, time split into timestamp and date."""
-    return staging.stg_orders(_t(spark, root).shop_orders)
+    return stores.materialize_view(staging.stg_orders(_t(spark, root).shop_orders), "stg_orders")
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Staged order lines: the current version of each line, whole-number quantity."""
-    return staging.stg_order_items(_t(spark, root).order_lines)
+    return stores.materialize_view(staging.stg_order_items(_t(spark, root).order_lines), "stg_order_items")
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every movement with product details, direction, sequence, running balance and neighbours."""
-    t = _t(spark, root)
-    return inventory.stock_ledger(t.stock_moves, t.products, LOADED_AT)
+    return stores.materialize_view(_ledger(_t(spark, root)), "stock_ledger")
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +120,10 @@ def _ledger(t: ShopTables) -> DataFrame:
     return inventory.stock_ledger(t.stock_moves, t.products, LOADED_AT)
 
 
+def _movements(t: ShopTables) -> DataFrame:
+    return inventory.described_movements(staging.distinct_movements(t.stock_moves), staging.stg_products(t.products))
+
+
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard tile: the 10 customers with the highest lifetime value."""
     return reports.top_customers(_dim_customers(_t(spark, root)), k=10)
@@ -228,7 +231,7 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_stock_flows(spark: SparkSession, root: str) -> DataFrame:
     """Daily movements, units and net change per category and direction."""
-    return inventory.daily_stock_flows(_ledger(_t(spark, root)))
+    return inventory.daily_stock_flows(_movements(_t(spark, root)))
 
 
 def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -246,16 +249,20 @@ def negative_stock_events(spark: SparkSession, root: str) -> DataFrame:
 def daily_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Daily closing stock per product with quiet days filled."""
     t = _t(spark, root)
-    return inventory.daily_stock_snapshot(_ledger(t), staging.stg_products(t.products, LOADED_AT))
+    return inventory.daily_stock_snapshot(_movements(t), staging.stg_products(t.products, LOADED_AT))
 
 
 def _quality_tables(t: ShopTables) -> dict[str, DataFrame]:
+    """Every checked table; the fact and the product dimension are written once and read by all their checks."""
+    fact = _publish(t.spark, _fact(t), "core", "fact_orders")
+    dim_products = products.dim_products(staging.stg_products(t.products, LOADED_AT), fact,
+                                         staging.distinct_movements(t.stock_moves), AS_OF)
     return {
         "shop_orders": t.shop_orders, "products": t.products, "stock_moves": t.stock_moves,
         "shoppers": t.shoppers, "order_lines": t.order_lines,
         "stg_orders": staging.stg_orders(t.shop_orders),
         "stg_order_items": staging.stg_order_items(t.order_lines),
-        "dim_products": _dim_products(t), "fact_orders": _fact(t), "dim_customers": _dim_customers(t),
+        "dim_products": _publish(t.spark, dim_products, "core", "dim_products"), "fact_orders": fact, "dim_customers": _dim_customers(t),
     }
 
 
@@ -397,26 +404,21 @@ def publish_master_once(spark: SparkSession, root: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     """ISO-week calendar over the span of order dates."""
-    return calendars.date_dimension(calendars.days_spanning(staging.stg_orders(_t(spark, root).shop_orders),
-                                                            "order_date"))
+    return calendars.date_dimension(calendars.days_spanning(_t(spark, root).shop_orders, "order_date"))
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
     """Sunday-week calendar over the span of order dates."""
-    return calendars.date_spine(calendars.days_spanning(staging.stg_orders(_t(spark, root).shop_orders),
-                                                        "order_date"))
+    return calendars.date_spine(calendars.days_spanning(_t(spark, root).shop_orders, "order_date"))
 
 
-# Days of daily runs replayed by the incremental jobs below (the first of them
-# is a full build).
-INCREMENTAL_DAYS = 7
-
-
-def fact_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Full fact build as of a week before the latest drop, then one lookback merge per day."""
+def fact_orders_incremental(spark: SparkSession, root: str, first_day: date | None = None,
+                            last_day: date | None = None) -> DataFrame:
+    """The fact after a full build on the first drop day and a lookback merge for every day up to the last."""
     t = _t(spark, root)
-    last = latest_drop_day(t.order_lines)
-    first = last - timedelta(days=INCREMENTAL_DAYS - 1)
+    spans = [table.agg(F.min("landing_day"), F.max("landing_day")).first() for table in (t.shop_orders, t.order_lines)]
+    first = first_day or min((s[0] for s in spans if s[0]), default=AS_OF)
+    last = last_day or max((s[1] for s in spans if s[1]), default=AS_OF)
     work = new_run_folder(spark, "incremental")
     target = f"{work}/core/fact_orders"
     incremental.build_fact_incrementally(spark, t.order_lines, t.shop_orders, t.products, target, work,
@@ -425,6 +427,10 @@ def fact_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
     return stores.read_store(spark, target, fact.schema, fact.columns)
 
 
+# Latest drop days that order_lines_merge merges one by one.
+SINGLE_DAYS = 7
+
+
 def order_lines_merge(spark: SparkSession, root: str) -> DataFrame:
     """Keyed line store after merging every drop up to the latest one.
 
@@ -434,15 +440,15 @@ def order_lines_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = _t(spark, root).order_lines
     last = latest_drop_day(lines)
-    first = last - timedelta(days=INCREMENTAL_DAYS - 1)
+    first = last - timedelta(days=SINGLE_DAYS - 1)
     work = new_run_folder(spark, "line_store")
     target = f"{work}/raw/order_lines_current"
-    incremental.merge_lines(spark, lines.where(F.col("landing_day") < F.lit(first)), target, f"{work}/staging/bulk")
+    incremental.merge_lines(spark, lines.where(F.col("landing_day") < F.lit(first)), target, f"{work}/staging")
     day = first
     while day <= last:
         drop = loads.day_drop(lines, day)
         if drop.limit(1).count():
-            incremental.merge_lines(spark, drop, target, f"{work}/staging/{day.isoformat()}")
+            incremental.merge_lines(spark, drop, target, f"{work}/staging")
         day += timedelta(days=1)
     return incremental.current_line_store(spark, target, schemas.ORDER_LINES)
 
@@ -542,7 +548,7 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
 def stock_monthly_close(spark: SparkSession, root: str) -> DataFrame:
     """Monthly opening, inbound, outbound, adjustments and closing stock per product."""
     t = _t(spark, root)
-    return inventory.stock_monthly_close(_ledger(t), staging.stg_products(t.products, LOADED_AT))
+    return inventory.stock_monthly_close(_movements(t), staging.stg_products(t.products, LOADED_AT))
 
 
 def customer_reactivations(spark: SparkSession, root: str) -> DataFrame:

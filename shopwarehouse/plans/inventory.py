@@ -57,6 +57,14 @@ def stock_ledger(stock_moves: DataFrame, products: DataFrame, loaded_at=None) ->
     )
 
 
+def described_movements(movements: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """Distinct movements with day, category, direction and units: the ledger's rows without their running values."""
+    return movements.join(staged_products.select("product_id", "category"), "product_id", "left").select(
+        "movement_id", "product_id", "category", F.to_date("movement_date").alias("movement_date"), "quantity",
+        F.abs("quantity").cast("long").alias("absolute_quantity"), "movement_type",
+        movement_direction("movement_type", "quantity").alias("movement_direction"))
+
+
 def inventory_stats(ledger_or_moves: DataFrame) -> DataFrame:
     """Per product: net signed quantity and signed sums for purchase, sale and return.
 
@@ -72,9 +80,9 @@ def inventory_stats(ledger_or_moves: DataFrame) -> DataFrame:
     )
 
 
-def daily_stock_flows(ledger: DataFrame) -> DataFrame:
+def daily_stock_flows(movements: DataFrame) -> DataFrame:
     """Movements, units and net change per day, category and direction."""
-    return ledger.groupBy("movement_date", "category", "movement_direction").agg(
+    return movements.groupBy("movement_date", "category", "movement_direction").agg(
         F.count(F.lit(1)).alias("movements"),
         F.sum("absolute_quantity").cast("long").alias("units"),
         F.sum("quantity").cast("long").alias("net_quantity"),
@@ -124,14 +132,14 @@ def negative_stock_events(ledger: DataFrame, staged_products: DataFrame) -> Data
         "movement_id", "product_id", "movement_timestamp", after.cast("long").alias("stock_after"))
 
 
-def daily_stock_snapshot(ledger: DataFrame, staged_products: DataFrame) -> DataFrame:
+def daily_stock_snapshot(movements: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Closing stock per product and day, quiet days filled, up to the ledger's last day.
 
     Movements are first summed per product and day, so the ordered pass runs
     over at most one row per calendar day per product, however hot the product.
     """
     opening = staged_products.where(F.col("inventory_qty").isNotNull()).select("product_id", "inventory_qty")
-    dated = ledger.where(F.col("movement_date").isNotNull()).join(opening, "product_id", "inner")
+    dated = movements.where(F.col("movement_date").isNotNull()).join(opening, "product_id", "inner")
     daily = dated.groupBy("product_id", "movement_date").agg(
         F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("net"))
     # The ledger's last day is one value, computed once as a scalar subquery.
@@ -148,7 +156,7 @@ def daily_stock_snapshot(ledger: DataFrame, staged_products: DataFrame) -> DataF
     )
 
 
-def stock_monthly_close(ledger: DataFrame, staged_products: DataFrame) -> DataFrame:
+def stock_monthly_close(movements: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Per known product and month with movements: opening stock, inbound, outbound,
     adjustments (including off-list types) and closing stock.
 
@@ -160,7 +168,7 @@ def stock_monthly_close(ledger: DataFrame, staged_products: DataFrame) -> DataFr
     """
     opening = staged_products.select("product_id", F.coalesce(F.col("inventory_qty"), F.lit(0)).alias("opening_qty"))
     q, direction = F.col("quantity"), F.col("movement_direction")
-    rows = ledger.where(F.col("movement_date").isNotNull()).join(opening, "product_id", "inner")
+    rows = movements.where(F.col("movement_date").isNotNull()).join(opening, "product_id", "inner")
     monthly = rows.groupBy("product_id", F.trunc("movement_date", "month").alias("month_start")).agg(
         F.first("opening_qty").alias("opening_qty"),
         F.coalesce(F.sum(F.when(direction == "Inbound", q)), F.lit(0)).alias("inbound"),

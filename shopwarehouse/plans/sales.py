@@ -43,6 +43,11 @@ def line_profit(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"total_cost": total_cost, "gross_profit": F.col("total_price") - total_cost})
 
 
+def with_fact_columns(rows: DataFrame) -> DataFrame:
+    """Joined lines with every column of the fact."""
+    return line_profit(rows).withColumn("is_returned", return_flag("return_status"))
+
+
 def lookback_filter(df: DataFrame, as_of, days: int = 3, date_col: str = "order_date") -> DataFrame:
     """Rows dated on or after ``as_of - days``, with no upper bound; NULL dates are left out."""
     return df.where(F.col(date_col) >= F.date_sub(F.lit(as_of).cast("date"), days))
@@ -50,13 +55,7 @@ def lookback_filter(df: DataFrame, as_of, days: int = 3, date_col: str = "order_
 
 def fact_orders_from_staged(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The fact from staged frames (used by full and incremental builds)."""
-    rows = line_profit(joined_lines(items, orders, products))
-    return rows.select(
-        "order_item_id", "order_id", "customer_id", "product_id", "category", "brand", "order_date",
-        "order_status", "quantity", "unit_price", "discount_pct", "total_price", "total_cost", "gross_profit",
-        "return_status", "return_reason", "payment_method", "shipping_cost",
-        return_flag("return_status").alias("is_returned"),
-    )
+    return with_fact_columns(joined_lines(items, orders, products)).select(*FACT_COLUMNS)
 
 
 def fact_orders(order_lines: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:

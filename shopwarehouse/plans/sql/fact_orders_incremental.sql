@@ -1,5 +1,6 @@
 -- Brute force: the batch of every daily run, then the row of the last run that held each line.
-WITH bounds AS (SELECT max(landing_day) AS last_day, max(landing_day) - 6 AS first_day FROM order_lines),
+WITH bounds AS (SELECT max(landing_day) AS last_day, min(landing_day) AS first_day
+  FROM (SELECT landing_day FROM order_lines UNION ALL SELECT landing_day FROM shop_orders)),
 runs AS (SELECT unnest(generate_series((SELECT first_day FROM bounds), (SELECT last_day FROM bounds), INTERVAL 1 DAY))::DATE AS d),
 ver AS (
   SELECT r.d, l.* FROM runs r JOIN order_lines l ON l.landing_day <= r.d

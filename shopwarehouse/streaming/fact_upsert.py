@@ -4,9 +4,8 @@ Each drop day D acts as one batch: its lines (one row per line) become fact
 rows joined to the orders landed by D and to the product list; lines whose
 order date is NULL or before D - lookback are skipped.  A micro-batch may
 carry several drop days; per line the row of its latest kept day is merged,
-which is what merging the days one after another would leave.  The merge
-(``operators.merge``) stages by micro-batch id, so a replayed batch after a
-restart rewrites the same rows.
+which is what merging the days one after another would leave.  A batch
+replayed after a restart merges the same rows again.
 """
 
 from __future__ import annotations
@@ -60,7 +59,7 @@ def run_fact_upsert(spark: SparkSession, stream: DataFrame, shop_orders: DataFra
     def publish(batch: DataFrame, batch_id: int) -> None:
         heads = _order_heads(_referenced(shop_orders, batch))
         rows = fact_rows_by_drop(batch, heads, prods, lookback_days)
-        upsert_partitioned(spark, rows, target, "order_item_id", "order_date", f"{work}/stream_merge/{batch_id}")
+        upsert_partitioned(spark, rows, target, "order_item_id", "order_date", f"{work}/stream_merge")
 
     run_available(stream.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return target
