@@ -82,13 +82,23 @@ def test_repeated_lines(docs, texts):
     seen = set()
     for key, text in texts:
         lines, removed = [line for line in (text or "").split("\n") if line.strip(" ")], set()
-        for k in range(len(lines) - 2):
-            window = tuple(line.strip(" ") for line in lines[k:k + 3])
-            removed |= {k, k + 1, k + 2} if window in seen else set()
-            seen.add(window)
+        words = [len(re.findall("[日本]|[^\\s日本]+", line)) for line in lines]
+        for k, size in ((k, size) for k in range(len(lines)) for size in (1, 2, 3) if k + size <= len(lines)):
+            window = tuple(line.strip(" ") for line in lines[k:k + size])
+            if size == 3 or sum(words[k:k + size]) >= 8:
+                removed |= set(range(k, k + size)) if window in seen else set()
+                seen.add(window)
         assert tuple(got[key])[1:] == (len(lines), len(removed), "\n".join(x for k, x in enumerate(lines) if k not in removed) if removed else text)
 
 
+def test_repeats_of_one_or_two_lines(spark):
+    notice = "All rights to this page are with the river mill and its owners"
+    rows = [(1, f"one\n{notice}\ntwo"), (2, f"three\n{notice}\nfour"), (3, notice), (4, "See the old mill\nby the new bridge"), (5, "x\nSee the old mill\nby the new bridge\ny"),
+            (6, "See the old mill"), (7, "one")]
+    got = {r[0]: r[1] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "kept").collect()}
+    assert got == dict(rows) | {2: "three\nfour", 3: "", 5: "x\ny"}
+
+
 def test_near_duplicates(docs, texts):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {key: simhash.fingerprint(text) for key, text in texts}
