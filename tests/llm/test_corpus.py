@@ -140,6 +140,14 @@ def test_personal_data_and_disclosing_terms(spark):
     assert frame.where("doc_id = 1").select(personal_data.redact(F.col("text"), spans)).first()[0] == "Write to Zorba at [email] today"
 
 
+def test_terms_are_judged_by_the_whole_corpus(spark):
+    # Names and addresses are made up for the test.
+    near = "Please write to Zorba or the office at z@mail.example for more"
+    rows = [(1, near), (2, near)] + [(k, f"On day {k} the office was open, for more see below") for k in range(10, 400)]
+    found = {r[0]: [near[s.start:s.end] for s in r[1] if s.kind == "term"] for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {key: ["write", "Zorba"] if key < 3 else [] for key, _ in rows}
+
+
 def test_scores_and_exact_normalisation(docs, texts):
     got = {r.doc_id: r for r in katz.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
     tokens = {key: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None] for key, text in texts}
