@@ -34,9 +34,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least doc_id of each group of near-duplicates."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: the first with the least doc_id.  Null is the least only if no other is there."""
+    folder = new_run_folder(spark, "near-dedup")
+    # Rows get a number here, as doc_id may be null or repeated.
+    docs.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row")).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    groups = simhash.near_duplicates(rows.select("at", "row.text"), "at")
+    places = rows.select("at", F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "at").alias("place"))
+    first = groups.join(places, "at").groupBy("component").agg(F.min("place").alias("place")).select("place.at")
+    return rows.join(first.hint("shuffle_hash"), "at", "left_semi").select("row.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopwarehouse.llm import (decontamination, katz, language_id, line_dedup, main_text, packing, passages, personal_data, quality, simhash)
 from shopwarehouse.llm.fm_index import FMIndex
 
@@ -111,6 +112,14 @@ def test_near_duplicates(docs, texts):
     assert {k: (r.fingerprint % 2**64, r.component) for k, r in got.items()} == {k: (prints[k], group[k]) for k in prints}
 
 
+def test_one_row_of_each_group_stays(spark):
+    mill, train, bridge = "the old mill by the river", "a train stops at the signal", "stones of the north bridge"
+    rows = [(4, mill), (2, mill), (2, mill), (None, mill), (None, train), (None, train), (7, bridge), (7, bridge), (8, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.one_of_each_group(spark, frame, "").collect()
+    assert Counter(map(tuple, got)) == Counter([(2, mill), (None, train), (7, bridge), (8, None)])
+
+
 def test_packing_is_gapless_and_tight(docs, texts):
     rows = packing.pack(packing.document_pieces(docs, capacity=64).select("row.doc_id", "piece", "start", "length"), 64).toPandas().sort_values(["sequence_id", "offset"])
     assert set(rows.doc_id) == {key for key, _ in texts}
