@@ -53,15 +53,18 @@ def phrases(items: list[tuple[str | None, str | None]]) -> Phrases:
     return Phrases(vocabulary, symbols + 1, np.concatenate([[0], np.cumsum(per_text(found.text, len(items)))]), [i for i, _ in items])
 
 
-def _windows(known: Phrases) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Equally long windows as a table of symbols, with the item of each."""
+def _windows(known: Phrases, held: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Equally long windows as a table of symbols, with the item of each.  Windows with a word that is not held are left out."""
     lengths = np.diff(known.offsets)
+    lacking = np.concatenate([[0], np.cumsum(~held)])
     for size in np.unique(np.minimum(lengths, WINDOW)):
         if size:
             of = np.flatnonzero(np.minimum(lengths, WINDOW) == size)
             count = lengths[of] - size + 1
             item = np.repeat(of, count)
             start = known.offsets[item] + np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+            possible = lacking[start] == lacking[start + size]
+            item, start = item[possible], start[possible]
             for k in range(0, len(item), WINDOWS_AT_ONCE):
                 yield known.symbols[start[k:k + WINDOWS_AT_ONCE, None] + np.arange(size)], item[k:k + WINDOWS_AT_ONCE]
 
@@ -95,7 +98,7 @@ def _search(texts: Texts, known: Phrases) -> list[dict]:
     index = FMIndex(np.where(at < 0, 0, symbols[at]))
     hit = np.zeros(len(hashes), bool)
     pairs = [np.zeros((0, 2), np.int64)]
-    for table, item in _windows(known):
+    for table, item in _windows(known, index.holds(known.symbols)):
         which, low, high = index.search(table)
         count = high - low
         start = at[index.locate(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))]

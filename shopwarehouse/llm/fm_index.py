@@ -65,10 +65,16 @@ class FMIndex:
         """How often the symbol precedes one of the first row suffixes."""
         return self._down(symbol, row) - self._down(symbol, np.zeros_like(row))
 
+    def holds(self, symbols: np.ndarray) -> np.ndarray:
+        """Which of the symbols stand in the text; they may be larger than any of its own."""
+        inside = symbols < len(self.first) - 1
+        at = np.where(inside, symbols, 0)
+        return inside & (self.first[at] < self.first[at + 1])
+
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Phrases that occur (row numbers of a table of equally long phrases) with their range of suffixes."""
-        which = np.arange(len(phrases))
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.size)
+        which = np.flatnonzero(self.holds(phrases).all(axis=1))
+        low, high = np.zeros(len(which), np.int64), np.full(len(which), self.size)
         for column in reversed(range(phrases.shape[1])):
             symbol = phrases[which, column]
             low = self.first[symbol] + self.rank(symbol, low)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,7 +31,8 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "
 # Tags that say nothing about their content.
 NEUTRAL = frozenset("html body div p table tbody tr td thead tfoot th ul ol li dl dt dd section center".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""", re.S)
+# A quote that never ends is an ordinary character, so a tag always ends before the last ">" of the page.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -49,10 +51,15 @@ class Page(NamedTuple):
 
 
 def parse(source: str | None) -> Page:
-    """Elements and text blocks of a page.  References are decoded, white space is one space, blocks without text are left out."""
+    """Elements and text blocks of a page.  References are decoded, white space is one space, blocks without text are left out.
+
+    One forward pass: tags that never end are text, and end tags without a start are skipped without looking for one.
+    """
     source = source or ""
     parents, kinds, blocks = [-1], [("", "")], []
     open_elements, held, linked, in_link, at = [0], [], 0, False, 0
+    open_names: Counter[str] = Counter()
+    last = source.rfind(">") + 1
 
     def take(until: int) -> None:
         nonlocal linked
@@ -68,15 +75,17 @@ def parse(source: str | None) -> Page:
         held.clear()
         linked = 0
 
-    for tag in iter(lambda: _TAG.search(source, at), None):
+    while tag := _TAG.search(source, at, last):
         take(tag.start())
         at = tag.end()
         if not tag[2]:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                at = len(source)
             continue
         name = tag[2].lower()
         if name in HIDDEN:
             if not tag[1] and not tag[3].endswith("/"):
-                end = re.compile(f"</{name}[^>]*>", re.I).search(source, at)
+                end = re.compile(f"</{name}[^>]*>", re.I).search(source, at, last)
                 at = end.end() if end else len(source)
         elif name == "a":
             in_link = not tag[1]
@@ -86,15 +95,18 @@ def parse(source: str | None) -> Page:
             finish()
             in_link = False
             if tag[1]:
-                if name in (kinds[k][0] for k in reversed(open_elements)):
-                    while kinds[open_elements.pop()][0] != name:
-                        pass
+                while open_names[name]:
+                    ended = kinds[open_elements.pop()][0]
+                    open_names[ended] -= 1
+                    if ended == name:
+                        break
             elif name != "hr":
                 if len(open_elements) > 1 and name in ENDED_BY.get(kinds[open_elements[-1]][0], ()):
-                    open_elements.pop()
+                    open_names[kinds[open_elements.pop()][0]] -= 1
                 parents.append(open_elements[-1])
                 kinds.append((name, tag[3]))
                 open_elements.append(len(kinds) - 1)
+                open_names[name] += 1
     take(len(source))
     finish()
     return Page(parents, kinds, blocks)

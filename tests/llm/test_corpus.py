@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,21 @@ def test_index_finds_every_occurrence():
             assert found.get(k, []) == [p for p in range(len(text) - size + 1) if (text[p:p + size] == phrase).all()]
 
 
+def test_index_knows_which_symbols_it_lacks():
+    index = FMIndex(np.array([3, 1, 3, 0]))
+    which, low, high = index.search(np.array([[1], [2], [3], [4], [5], [900]]))
+    assert which.tolist() == [0, 2] and (high - low).tolist() == [1, 2]
+    assert index.search(np.array([[3, 1], [3, 4], [4, 3], [7, 7]]))[0].tolist() == [0]
+
+
+def test_benchmark_with_many_more_words_than_a_shard(spark):
+    items = [(k, f"word{k}") for k in range(300)] + [(1000, "mill word7")]
+    docs = [(k, f"word{k} mill") for k in range(0, 300, 7)] + [(1000, "a mill word7"), (1001, None), (1002, "")]
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(8), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r[0]: sorted(r[1]) for r in found.select("row.doc_id", "found.items").collect()}
+    assert got == {k: [str(k)] for k in range(0, 300, 7)} | {1000: ["1000", "7"], 1001: [], 1002: []}
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 60])
 def test_benchmark_passages(spark, docs, texts, part_bytes):
     items = [(1, texts[30][1]), (2, "river mill"), (3, None), (4, "..."), (5, texts[30][1])]
@@ -197,3 +213,22 @@ def test_main_text():
     model = main_text.train()
     assert main_text.main_text(page, model, {}) == "A & B\n\nFirst part.\n\nSecond part."
     assert main_text.main_text(None, model, {}) == main_text.main_text("", model, {}) == ""
+
+
+def test_broken_pages_take_one_pass():
+    size = 1_000_000
+    for part in ("<a ", "<a '", "<a \"'", "<!", "</p ", "<div>", "</li>", "<script", "<p>", "<li>x</ul>", "<!--", "</script "):
+        page = "<article><h1>Mill</h1>" + part * (size // len(part))
+        began = time.monotonic()
+        main_text.parse(page)
+        main_text.parse("<script>" + page + ">")
+        main_text.parse("<div>" * (size // 10) + "</li>" * (size // 10))
+        assert time.monotonic() - began < 10, part
+
+
+def test_unclosed_quotes_and_comments():
+    texts = lambda page: [block.text for block in main_text.parse(page).blocks]
+    assert texts("<p title='it>One</p><p>Two") == ["One", "Two"]
+    assert texts("<p>One<!-- two <p>three") == ["One"]
+    assert texts("<p>One</p> 1 < 2 <b") == ["One", "1 < 2 <b"]
+    assert texts("<div><p>One</div></span></p>Two") == ["One", "Two"]
