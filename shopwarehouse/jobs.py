@@ -1,26 +1,28 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables.
 
 A job reads the raw Parquet tables it needs from ``root`` and returns the
-model's DataFrame.  Jobs whose model is a published table write it under the
-session's work folder (see ``shopwarehouse.session.work_root``) and return it
-read back from there.  Business dates are fixed by ``AS_OF`` and
+model's DataFrame.  Jobs whose model is a published table replace it in the
+warehouse folder given as ``warehouse`` and return it read back from there;
+without one, the warehouse lies in the session's work folder (see
+``shopwarehouse.session.work_root``).  Business dates are fixed by ``AS_OF`` and
 ``LOADED_AT`` so that reruns give the same rows.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
-from shopwarehouse.plans import (analytics, audits, calendars, customers, estimates, incremental, inventory, loads, products,
-                                 quality, refresh, reports, sales, staging)
-from shopwarehouse.session import new_run_folder
+from shopwarehouse.plans import (analytics, audits, calendars, corrections, customers, estimates, incremental, inventory, loads,
+                                 products, quality, rebuild, refresh, reports, retention, sales, staging)
+from shopwarehouse.session import new_run_folder, work_root
 from shopwarehouse.sources import landing, schemas, stores
-from shopwarehouse.sources.tables import ShopTables
+from shopwarehouse.sources.tables import ShopTables, source_scan
 
 # The run date of the reports (the day after the last order day) and the
 # load time stamped on staged rows.
@@ -32,9 +34,10 @@ def _t(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables(spark, root)
 
 
-def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, by: str | None = None) -> DataFrame:
-    """Write a model under a fresh folder of the work root and read it back."""
-    root = new_run_folder(spark, "warehouse")
+def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, by: str | None = None,
+             warehouse: str | None = None) -> DataFrame:
+    """Replace a model's table in the warehouse and read it back."""
+    root = warehouse or f"{work_root(spark)}/warehouse"
     if by:
         path = stores.materialize_partitioned(df, root, layer, name, by)
     else:
@@ -67,29 +70,29 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return stores.materialize_view(_ledger(_t(spark, root)), "stock_ledger")
 
 
-def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+def fact_orders(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Full build of the order fact, written partitioned by order_date."""
-    return _publish(spark, _fact(_t(spark, root)), "core", "fact_orders", by="order_date")
+    return _publish(spark, _fact(_t(spark, root)), "core", "fact_orders", by="order_date", warehouse=warehouse)
 
 
-def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+def daily_sales(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The finance mart, written partitioned by order_date."""
-    return _publish(spark, _daily_sales(_t(spark, root)), "finance", "daily_sales", by="order_date")
+    return _publish(spark, _daily_sales(_t(spark, root)), "finance", "daily_sales", by="order_date", warehouse=warehouse)
 
 
-def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+def dim_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Customer dimension with order history, tenure and frequency segment, published."""
-    return _publish(spark, _dim_customers(_t(spark, root)), "core", "dim_customers")
+    return _publish(spark, _dim_customers(_t(spark, root)), "core", "dim_customers", warehouse=warehouse)
 
 
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Marketing mart (recency, frequency, spend, projected value, lifecycle stage), published."""
-    return _publish(spark, _clv(_t(spark, root)), "marketing", "customer_lifetime_value")
+    return _publish(spark, _clv(_t(spark, root)), "marketing", "customer_lifetime_value", warehouse=warehouse)
 
 
-def dim_products(spark: SparkSession, root: str) -> DataFrame:
+def dim_products(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Product dimension with sales, returns, stock totals, age and segments, published."""
-    return _publish(spark, _dim_products(_t(spark, root)), "core", "dim_products")
+    return _publish(spark, _dim_products(_t(spark, root)), "core", "dim_products", warehouse=warehouse)
 
 
 # Shared model builders for the reports below.
@@ -254,7 +257,8 @@ def daily_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def _quality_tables(t: ShopTables) -> dict[str, DataFrame]:
     """Every checked table; the fact and the product dimension are written once and read by all their checks."""
-    fact = _publish(t.spark, _fact(t), "core", "fact_orders")
+    work = new_run_folder(t.spark, "checked")
+    fact = t.spark.read.parquet(stores.load_replace(_fact(t), f"{work}/fact_orders"))
     dim_products = products.dim_products(staging.stg_products(t.products, LOADED_AT), fact,
                                          staging.distinct_movements(t.stock_moves), AS_OF)
     return {
@@ -262,7 +266,7 @@ def _quality_tables(t: ShopTables) -> dict[str, DataFrame]:
         "shoppers": t.shoppers, "order_lines": t.order_lines,
         "stg_orders": staging.stg_orders(t.shop_orders),
         "stg_order_items": staging.stg_order_items(t.order_lines),
-        "dim_products": _publish(t.spark, dim_products, "core", "dim_products"), "fact_orders": fact, "dim_customers": _dim_customers(t),
+        "dim_products": t.spark.read.parquet(stores.load_replace(dim_products, f"{work}/dim_products")), "fact_orders": fact, "dim_customers": _dim_customers(t),
     }
 
 
@@ -372,16 +376,16 @@ def load_stock_moves_day(spark: SparkSession, root: str) -> DataFrame:
     return _load_day(spark, _t(spark, root).stock_moves, "inventory_movements", schemas.STOCK_MOVES)
 
 
-def load_shoppers(spark: SparkSession, root: str) -> DataFrame:
+def load_shoppers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the raw customer store with the full shopper extract."""
-    store = f"{new_run_folder(spark, 'raw')}/customers"
+    store = f"{warehouse or work_root(spark) + '/warehouse'}/raw/customers"
     loads.load_master(_t(spark, root).shoppers, store)
     return stores.read_store(spark, store, schemas.SHOPPERS)
 
 
-def load_products(spark: SparkSession, root: str) -> DataFrame:
+def load_products(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the raw product store with the full product extract."""
-    store = f"{new_run_folder(spark, 'raw')}/products"
+    store = f"{warehouse or work_root(spark) + '/warehouse'}/raw/products"
     loads.load_master(_t(spark, root).products, store)
     return stores.read_store(spark, store, schemas.PRODUCTS)
 
@@ -416,15 +420,66 @@ def fact_orders_incremental(spark: SparkSession, root: str, first_day: date | No
                             last_day: date | None = None) -> DataFrame:
     """The fact after a full build on the first drop day and a lookback merge for every day up to the last."""
     t = _t(spark, root)
+    first, last = drop_span(t)
+    target, _ = _incremental_fact(t, first_day or first, last_day or last)
+    fact = _fact(t)
+    return stores.read_store(spark, target, fact.schema, fact.columns)
+
+
+def drop_span(t: ShopTables) -> tuple[date, date]:
+    """First and last day with a drop of orders or lines."""
     spans = [table.agg(F.min("landing_day"), F.max("landing_day")).first() for table in (t.shop_orders, t.order_lines)]
-    first = first_day or min((s[0] for s in spans if s[0]), default=AS_OF)
-    last = last_day or max((s[1] for s in spans if s[1]), default=AS_OF)
-    work = new_run_folder(spark, "incremental")
+    return min((s[0] for s in spans if s[0]), default=AS_OF), max((s[1] for s in spans if s[1]), default=AS_OF)
+
+
+def _incremental_fact(t: ShopTables, first: date, last: date) -> tuple[str, str]:
+    """A new store with the incrementally built fact, and its work folder."""
+    work = new_run_folder(t.spark, "incremental")
     target = f"{work}/core/fact_orders"
-    incremental.build_fact_incrementally(spark, t.order_lines, t.shop_orders, t.products, target, work,
+    incremental.build_fact_incrementally(t.spark, t.order_lines, t.shop_orders, t.products, target, work,
                                          first, last, lookback_days=3)
-    fact = _fact(t)
-    return stores.read_store(spark, target, fact.schema, fact.columns)
+    return target, work
+
+
+def fact_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Late and outdated lines that the daily merges missed, brought into the stored fact; changes per order date."""
+    t = _t(spark, root)
+    first, last = drop_span(t)
+    target, work = _incremental_fact(t, first, last)
+    return corrections.correct_fact(spark, _fact(t), target, work, last)
+
+
+def drop_rollback(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """One day's drops (by default the day with most lines) withdrawn from the raw stores and the fact."""
+    t = _t(spark, root)
+    day = day or t.order_lines.groupBy("landing_day").count().agg(F.max(F.struct("count", "landing_day"))).first()[0]["landing_day"]
+    wh = new_run_folder(spark, "withdrawn")
+    orders, lines, fact = f"{wh}/raw/shop_orders", f"{wh}/raw/order_lines", f"{wh}/core/fact_orders"
+    loads.load_orders_day(t.shop_orders, orders)
+    stores.write_partitioned(t.order_lines, lines, "landing_day")
+    last = drop_span(t)[1]
+    incremental.run_fact_day(spark, t.order_lines, t.shop_orders, t.products, fact, f"{wh}/work", last, full_refresh=True)
+    corrections.withdraw_drop(spark, day, orders, lines, f"{wh}/work")
+    remaining = sales.fact_orders(stores.read_store(spark, lines, schemas.ORDER_LINES),
+                                  stores.read_store(spark, orders, ORDERS_STORE_SCHEMA), t.products)
+    return corrections.correct_fact(spark, remaining, fact, f"{wh}/work", last).select(
+        "order_date", "removed_lines", "added_lines", F.col("updated_lines").alias("reverted_lines"), "fact_lines")
+
+
+def order_archive(spark: SparkSession, root: str, keep_days: int = 365) -> DataFrame:
+    """Orders older than ``keep_days`` moved with their lines to an archive; rows per table and month in both places."""
+    t = _t(spark, root)
+    wh = new_run_folder(spark, "retention")
+    loads.load_orders_day(t.shop_orders, f"{wh}/raw/{retention.ORDERS}")
+    stores.write_partitioned(t.order_lines, f"{wh}/raw/{retention.LINES}", retention.ACTIVE[retention.LINES])
+    retention.archive_orders(spark, wh, keep_days)
+    return retention.archive_report(spark, wh)
+
+
+def warehouse_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """All ten models built from all raw data, replacing the published warehouse in place; rows per model."""
+    return rebuild.rebuild_warehouse(spark, warehouse or f"{work_root(spark)}/warehouse", partial(source_scan, spark, root), AS_OF, LOADED_AT,
+                                     fail_on_error=False)
 
 
 # Latest drop days that order_lines_merge merges one by one.

@@ -3,7 +3,8 @@
 Each statement runs over views named after the raw tables (shoppers,
 products, shop_orders, order_lines, stock_moves).  ``sql/models.sql`` holds the
 staging and core models as common table expressions; ``sql/<job>.sql`` holds
-one job's query on top of them.
+one job's query on top of them.  A line ``-- uses <job>`` in it makes that job's
+result available under its name.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from functools import lru_cache
 from importlib import resources
 
+_USES = "-- uses "
+
 
 @lru_cache(maxsize=None)
 def _read(name: str) -> str:
@@ -30,9 +33,10 @@ def query_sql(name: str) -> str:
 def with_models(sql: str) -> str:
     """A statement over the models: the model CTEs are put in front of ``sql``."""
     lines = sql.strip().splitlines()
-    notes = [ln for ln in lines if ln.startswith("--")]
+    notes = [ln for ln in lines if ln.startswith("--") and not ln.startswith(_USES)]
+    used = [ln.removeprefix(_USES).strip() for ln in lines if ln.startswith(_USES)]
     body = "\n".join(ln for ln in lines if not ln.startswith("--")).strip()
-    models = "\n".join(notes + [_read("models").strip()])
+    models = "\n".join(notes + [_read("models").strip()]) + "".join(f",\n{name} AS (\n{_read(name).strip()}\n)" for name in used)
     if body[:4].upper() == "WITH":
         return f"WITH {models},\n{body[4:].lstrip()}"
     return f"WITH {models}\n{body}"

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwarehouse.sources import stores
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -79,14 +81,13 @@ def landing_day_sink(df: DataFrame, root: str, folder: str, day: date | str) ->
 
 
 def sink_if_absent(df: DataFrame, path: str) -> str:
-    """Publish ``df`` as header CSV once: if ``path`` already holds published lines nothing is written.
+    """Publish ``df`` as header CSV once: if it was published at ``path`` before, nothing is written.
 
-    A folder left by an attempt that never finished holds none.
+    A note beside the folder (``<path>-published``) says that the copy is
+    complete.  Files left by an attempt that stopped before it are replaced.
     """
-    try:
-        if not df.sparkSession.read.text(path).isEmpty():
-            return path
-    except Exception as exc:  # the reader raises when the path is missing
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-    return csv_sink(df, path, mode="append")
+    spark, note = df.sparkSession, f"{path.rstrip('/')}-published"
+    if not stores.store_exists(spark, note):
+        csv_sink(df, path)
+        stores.load_replace(spark.createDataFrame([(path,)], "path string").coalesce(1), note)
+    return path

@@ -31,13 +31,12 @@ def write_partitioned(df: DataFrame, target: str, by: Sequence[str] | str, mode:
     """Write ``df`` partitioned by ``by``.
 
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps
-    the others; otherwise ``mode`` applies to the whole store.
+    the others; otherwise ``mode`` applies to the whole store, whatever the
+    session's own overwrite mode is.
     """
     cols = [by] if isinstance(by, str) else list(by)
     writer = df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(target)
     return target
 
 

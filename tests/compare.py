@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("shoppers", "products", "shop_orders", "order_lines", "stock_moves")
+RAW_TABLES = ("shoppers", "products", "shop_orders", "order_lines", "stock_moves", "depot_moves")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
