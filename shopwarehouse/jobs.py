@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
 from shopwarehouse.plans import (analytics, audits, calendars, corrections, customers, estimates, incremental, inventory, loads,
-                                 products, quality, rebuild, refresh, reports, retention, sales, staging)
+                                 products, quality, rebuild, reconciliation, refresh, reports, retention, sales, staging)
 from shopwarehouse.session import new_run_folder, work_root
 from shopwarehouse.sources import landing, schemas, stores
 from shopwarehouse.sources.tables import ShopTables, source_scan
@@ -615,3 +615,46 @@ def return_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     """Returned lines per category by days from order to the drop carrying the return."""
     t = _t(spark, root)
     return audits.return_lag_profile(_fact(t), t.order_lines)
+
+
+def stock_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Units in stock and their value at cost, per product and age band."""
+    t = _t(spark, root)
+    return inventory.stock_ageing(t.stock_moves, staging.stg_products(t.products))
+
+
+def supplier_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per product of the depot: stock-outs and days from each to the next purchase."""
+    return inventory.supplier_lead_times(source_scan(spark, root, "depot_moves"))
+
+
+def lifecycle_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who move between lifecycle stages from each month end to the next."""
+    t = _t(spark, root)
+    return customers.lifecycle_migration(staging.stg_orders(t.shop_orders), staging.stg_customers(t.shoppers))
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought together in one order, with their lift."""
+    return reports.product_affinity(_fact(_t(spark, root)))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, why order totals, fact revenue and the finance mart's net revenue differ."""
+    t = _t(spark, root)
+    return reconciliation.revenue_reconciliation(staging.stg_order_items(t.order_lines), staging.stg_orders(t.shop_orders),
+                                                 staging.stg_products(t.products))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each order month's revenue and returns as known at the end of every later month."""
+    t = _t(spark, root)
+    return reconciliation.revenue_restatements(t.order_lines, t.shop_orders, staging.stg_orders(t.shop_orders),
+                                               staging.stg_products(t.products))
+
+
+def row_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Where every row of the daily drops ends, per table and landing day."""
+    t = _t(spark, root)
+    return reconciliation.row_lineage(t.order_lines, t.shop_orders, t.stock_moves, staging.stg_orders(t.shop_orders),
+                                      staging.stg_products(t.products), _fact(t))

@@ -227,3 +227,36 @@ def customer_reactivations(staged_orders: DataFrame, gap_days: int = 90) -> Data
         F.sum("orders").alias("returning_orders"), F.avg("gap").alias("mean_gap_days"))
     return out.select("month_start", F.col("reactivated_customers").cast("long").alias("reactivated_customers"),
                       F.col("returning_orders").cast("long").alias("returning_orders"), "mean_gap_days")
+
+
+def lifecycle_migration(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Customers per month and move between lifecycle stages, from one month end to the next.
+
+    A customer's stage at a month end follows the marketing mart's rules with
+    the orders dated by then; from_stage is NULL in the month of the first
+    order, and customers who keep their stage count too.  Orders are summed per
+    customer and month first.  Between two months with orders a customer's
+    spend stays the same, so the month ends in between need no further ordered
+    pass: each is worked out from the row of the last month with orders.
+    """
+    orders = _cohort_orders(staged_orders).join(staged_customers.select("customer_id"), "customer_id", "left_semi")
+    monthly = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        msum_exact("total_amount").alias("amount"), F.max("order_date").alias("last_order"))
+    last_month = monthly.agg(F.max("month")).scalar()
+    w = Window.partitionBy("customer_id").orderBy("month")
+    earlier = [F.lag(c).over(w).alias(f"earlier_{c}") for c in ("last_order", "spend")]
+    states = monthly.withColumn("spend", as_double(F.sum("amount").over(w))).select(
+        "month", "last_order", "spend", *earlier,
+        F.coalesce(F.add_months(F.lead("month").over(w), -1), last_month).alias("until"))
+
+    def stage(month_end: Column, last_order: Column, spend: Column) -> Column:
+        return lifecycle_stage(activity_segment(F.datediff(month_end, last_order)), customer_value_segment(spend))
+    ends = states.withColumn("month_start", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    first = F.col("month_start") == F.col("month")
+    last_order = F.when(first, F.col("earlier_last_order")).otherwise(F.col("last_order"))
+    spend = F.when(first, F.col("earlier_spend")).otherwise(F.col("spend"))
+    return ends.groupBy(
+        "month_start",
+        F.when(last_order.isNotNull(), stage(F.date_sub("month_start", 1), last_order, spend)).alias("from_stage"),
+        stage(F.last_day("month_start"), F.col("last_order"), F.col("spend")).alias("to_stage"),
+    ).agg(F.count(F.lit(1)).alias("customers"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopwarehouse.functions.segments import movement_direction
 from shopwarehouse.operators.running import running_scan
 from shopwarehouse.functions.dates import timestamp_lit
-from shopwarehouse.plans.staging import stg_products
+from shopwarehouse.plans.staging import distinct_movements, stg_products
 
 LEDGER_COLUMNS = [
     "movement_id", "product_id", "sku", "product_name", "category", "movement_timestamp",
@@ -182,3 +182,68 @@ def stock_monthly_close(movements: DataFrame, staged_products: DataFrame) -> Dat
         F.col("inbound").cast("long").alias("inbound"), F.col("outbound").cast("long").alias("outbound"),
         F.col("adjustments").cast("long").alias("adjustments"),
         (F.col("opening_qty") + before + F.col("net")).cast("long").alias("closing_stock"))
+
+
+def stock_ageing(stock_moves: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """How long the units now in stock have been there, per product and age band, with their value at cost.
+
+    Stock is sold in the order it came in, so what is left are the latest
+    receipts (rows with a quantity above 0) up to the closing stock; the rest
+    is opening stock, as are receipts without a date.  Ages count to the last
+    movement day of the whole ledger.  Receipts are summed per product and day
+    first, as all of a day have one age: the sums from the end run over at most
+    one row per calendar day, however hot the product.
+    """
+    q = F.col("quantity")
+    daily = distinct_movements(stock_moves).groupBy("product_id", F.to_date("movement_date").alias("day")).agg(
+        F.sum(q).alias("net"), F.sum(F.when(q > 0, q)).alias("received"))
+    last_day = daily.agg(F.max("day")).scalar()
+    held = staged_products.where(F.col("inventory_qty").isNotNull()).select("product_id", "inventory_qty", "cost_price")
+    of_product = Window.partitionBy("product_id")
+    newer_days = of_product.orderBy(F.col("day").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = held.join(daily, "product_id", "left").select(
+        "product_id", "cost_price", "day", F.coalesce("received", F.lit(0)).alias("received"),
+        (F.col("inventory_qty") + F.coalesce(F.sum("net").over(of_product), F.lit(0))).alias("closing"),
+        F.coalesce(F.sum("received").over(newer_days), F.lit(0)).alias("newer"))
+    left = F.least(F.col("received"), F.greatest(F.col("closing") - F.col("newer"), F.lit(0)))
+    age = F.datediff(last_day, "day")
+    bands = {"up_to_30": age <= 30, "up_to_90": (age > 30) & (age <= 90), "above_90": age > 90}
+    sums = rows.groupBy("product_id").agg(
+        F.first("cost_price").alias("cost_price"), F.first("closing").alias("closing"),
+        *[F.coalesce(F.sum(F.when(inside, left)), F.lit(0)).alias(band) for band, inside in bands.items()])
+    opening = F.col("closing") - sum(F.col(band) for band in bands)
+    per_band = F.array(*[F.struct(F.lit(band).alias("age_band"), units.cast("long").alias("units"))
+                         for band, units in [(band, F.col(band)) for band in bands] + [("opening", opening)]])
+    return sums.where(F.col("closing") > 0).select("product_id", "cost_price", F.inline(per_band)).where(F.col("units") > 0).select(
+        "product_id", "age_band", "units", (F.col("units") * F.col("cost_price")).alias("stock_value"))
+
+
+def supplier_lead_times(moves: DataFrame) -> DataFrame:
+    """Per product: days from a sale that empties the stock to the next purchase.
+
+    Stock starts empty and follows the movements in order (time, then id).  A
+    stock-out is a sale that takes stock from above 0 to 0 or less; stock-outs
+    that share a purchase each count, and those without one, or without a date,
+    have no lead time.  The balance comes from ``running_scan``.  The next
+    purchase is looked up per day: later on the same day, or else on the next
+    day with one, so no ordered pass holds all movements of a hot product.
+    """
+    rows = running_scan(
+        moves.where(F.col("product_id").isNotNull()).select("movement_id", "product_id", "movement_date", "quantity", "movement_type"),
+        "product_id", "movement_date", "movement_id", "quantity", seq_col="place", running_col="balance",
+        prev_col="previous", next_col="following", distinct_on="movement_id",
+    ).withColumn("day", F.to_date("movement_date"))
+    days = rows.groupBy("product_id", "day").agg(
+        F.max(F.when(F.col("movement_type") == "purchase", F.col("place"))).alias("last_purchase"))
+    later = Window.partitionBy("product_id").orderBy(F.col("day").asc_nulls_first()).rowsBetween(1, Window.unboundedFollowing)
+    days = days.select("product_id", F.col("day").alias("of_day"), "last_purchase",
+                       F.min(F.when(F.col("last_purchase").isNotNull(), F.col("day"))).over(later).alias("next_day"))
+    after = F.coalesce("balance", F.lit(0))
+    before = after - F.coalesce("quantity", F.lit(0))
+    emptied = rows.where((F.col("movement_type") == "sale") & (before > 0) & (after <= 0)).withColumnRenamed("product_id", "product")
+    restock = F.when(F.col("last_purchase") > F.col("place"), F.col("day")).otherwise(F.col("next_day"))
+    found = emptied.join(days, F.col("product").eqNullSafe(F.col("product_id")) & F.col("day").eqNullSafe(F.col("of_day"))).select(
+        "product_id", F.datediff(restock, "day").alias("lead_days"))
+    return found.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("stockouts"), F.count("lead_days").alias("restocked"),
+        F.avg("lead_days").alias("mean_lead_days"), F.max("lead_days").cast("long").alias("max_lead_days"))

@@ -223,3 +223,25 @@ def guest_order_share(staged_orders: DataFrame) -> DataFrame:
                                       ("guest_orders", "registered_orders", "unflagged_orders")],
                       F.coalesce(as_double("guest_amount"), F.lit(0.0)).alias("guest_amount"),
                       F.coalesce(as_double("registered_amount"), F.lit(0.0)).alias("registered_amount"))
+
+
+def product_affinity(fact: DataFrame) -> DataFrame:
+    """Pairs of products bought in one order: how often, and how much more often than chance (lift).
+
+    Pairs are formed inside each order's list of products, so no row of a
+    frequent product is joined with all orders that hold it.  Each pair comes
+    once, with product_a before product_b.
+    """
+    baskets = fact.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    orders = baskets.agg(F.count(F.lit(1))).scalar()
+    of_product = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    products = F.col("products")
+    pairs = F.flatten(F.transform(products, lambda a, at: F.transform(
+        F.slice(products, at + 2, F.size(products)), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
+    together = baskets.where(F.size("products") > 1).select(F.inline(pairs)).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    for side in ("a", "b"):
+        together = together.join(of_product.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                                 f"product_{side}")
+    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables.
+"""Declared schemas of the raw tables.
 
 Types are declared rather than inferred: inference would turn zip codes with a
 leading zero into numbers and would read timestamps in the session zone.
@@ -56,12 +56,18 @@ STOCK_MOVES = _schema(
     "movement_type string, reference_id string, notes string, landing_day date"
 )
 
+DEPOT_MOVES = _schema(
+    "movement_id string, product_id string, movement_date timestamp_ntz, quantity bigint, "
+    "movement_type string, landing_day date"
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "shoppers": SHOPPERS,
     "products": PRODUCTS,
     "shop_orders": SHOP_ORDERS,
     "order_lines": ORDER_LINES,
     "stock_moves": STOCK_MOVES,
+    "depot_moves": DEPOT_MOVES,
 }
 
 # The transaction tables arrive in daily drops; each row names its drop day.
