@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm import decontamination, katz, language_id, line_dedup, main_text, packing, passages, personal_data, quality, simhash
+from shopwarehouse.llm import (decontamination, filter_audit, katz, language_id, line_dedup, main_text, packing, passages, personal_data, quality, secrets,
+                               simhash)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,6 +66,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, and the terms that give it away."""
+    return _span_report(personal_data.personal_data(_table(spark, root, "documents")), list(personal_data.PATTERNS))
+
+
+def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Per document: number of spans of each kind, a digest of these, and all spans as text."""
     spans = F.col("spans")
 
     def listed(of: Column) -> Column:
@@ -73,9 +79,19 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    base = F.filter(spans, lambda s: s["kind"] != personal_data.TERM)
-    return personal_data.personal_data(_table(spark, root, "documents")).select(
-        "doc_id", *map(count, personal_data.PATTERNS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))
+    base = F.filter(spans, lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: assigned passwords, access keys, long hexadecimal strings and tokens with a checksum."""
+    docs = _table(spark, root, "documents")
+    return _span_report(docs.select("doc_id", secrets.find_secrets(F.col("text")).alias("spans")), ["assign", "access", "hex"])
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language, in every order in which they can be applied."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
