@@ -24,8 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.ansi.enabled": "true",
-    # Streaming state (one flag per order line for live revenue, dedup keys)
-    # lives in RocksDB on local disk, not on the JVM heap, and is checkpointed
+    # Streaming state (the first row of each line for live revenue, movement
+    # ids) lives in RocksDB on local disk, not on the JVM heap, and is checkpointed
     # as changelogs.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

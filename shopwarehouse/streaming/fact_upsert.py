@@ -4,8 +4,10 @@ Each drop day D acts as one batch: its lines (one row per line) become fact
 rows joined to the orders landed by D and to the product list; lines whose
 order date is NULL or before D - lookback are skipped.  A micro-batch may
 carry several drop days; per line the row of its latest kept day is merged,
-which is what merging the days one after another would leave.  A batch
-replayed after a restart merges the same rows again.
+which is what merging the days one after another would leave.  Stored rows
+carry their drop day as ``run_day`` and only a later one replaces them, so a
+batch replayed after a restart, or an older drop that arrives late, changes
+nothing.
 """
 
 from __future__ import annotations
@@ -13,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwarehouse.functions.segments import return_flag
 from shopwarehouse.operators.dedup import first_per_key
 from shopwarehouse.operators.merge import upsert_partitioned
 from shopwarehouse.plans import staging
-from shopwarehouse.plans.sales import FACT_COLUMNS
+from shopwarehouse.plans.sales import FACT_COLUMNS, with_fact_columns
 from shopwarehouse.streaming.sources import run_available
 
 
@@ -41,14 +42,8 @@ def fact_rows_by_drop(lines: DataFrame, heads: DataFrame, products: DataFrame, l
     joined = (rows.join(prods, "product_id", "inner").join(heads, "order_id", "inner")
               .where((F.col("order_landing") <= F.col("landing_day"))
                      & (F.col("order_date") >= F.date_sub(F.col("landing_day"), lookback_days))))
-    total_cost = F.col("cost_price") * F.col("quantity")
-    fact = joined.select(
-        "landing_day", "order_item_id", "order_id", "customer_id", "product_id", "category", "brand", "order_date",
-        "order_status", "quantity", "unit_price", "discount_pct", "total_price", total_cost.alias("total_cost"),
-        (F.col("total_price") - total_cost).alias("gross_profit"), "return_status", "return_reason",
-        "payment_method", "shipping_cost", return_flag("return_status").alias("is_returned"))
-    latest = first_per_key(fact, ["order_item_id"], [F.col("landing_day").desc()])
-    return latest.select(*FACT_COLUMNS)
+    latest = first_per_key(with_fact_columns(joined), ["order_item_id"], [F.col("landing_day").desc()])
+    return latest.select(*FACT_COLUMNS, F.col("landing_day").alias("run_day"))
 
 
 def run_fact_upsert(spark: SparkSession, stream: DataFrame, shop_orders: DataFrame, products: DataFrame,
@@ -59,7 +54,8 @@ def run_fact_upsert(spark: SparkSession, stream: DataFrame, shop_orders: DataFra
     def publish(batch: DataFrame, batch_id: int) -> None:
         heads = _order_heads(_referenced(shop_orders, batch))
         rows = fact_rows_by_drop(batch, heads, prods, lookback_days)
-        upsert_partitioned(spark, rows, target, "order_item_id", "order_date", f"{work}/stream_merge")
+        upsert_partitioned(spark, rows, target, "order_item_id", "order_date", f"{work}/stream_merge",
+                           version_cols=["run_day"])
 
     run_available(stream.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return target

@@ -1,32 +1,47 @@
-"""Stateful streams: versioned deduplication, live stock balances and live
-revenue counted once per line."""
+"""Streams that remember what has arrived: versioned deduplication, live stock
+balances and live revenue counted once per line.  All of them use built-in
+operators only."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopwarehouse.functions.money import MONEY_SUM, as_double, msum_exact
+from shopwarehouse.operators import staged
+from shopwarehouse.operators.dedup import first_per_key
 from shopwarehouse.plans import staging
+from shopwarehouse.sources import stores
 from shopwarehouse.streaming.sources import run_available
 
+VERSION = ["order_item_id", "landing_day"]
+
 
-def dedup_line_versions(stream: DataFrame) -> DataFrame:
-    """Pass on the first row of each (order_item_id, landing_day) version.
+def new_versions(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+    """The first row of each (order_item_id, landing_day) version that the store does not hold yet.
 
-    Drops may arrive in any order and however late, so the state keeps every version's key.
+    The store is partitioned by landing_day, so rows are compared with those of
+    their own drop days only, however large the history is.
     """
-    return stream.dropDuplicates(["order_item_id", "landing_day"])
+    first = first_per_key(rows, VERSION, [F.col(c).desc_nulls_last() for c in rows.columns if c not in VERSION])
+    if not stores.store_exists(spark, store):
+        return first
+    days = [r[0] for r in rows.select("landing_day").distinct().collect()]
+    held = spark.read.schema(rows.schema).parquet(store).where(staged.in_values(F.col("landing_day"), days))
+    return first.join(held.select(*VERSION), VERSION, "left_anti").select(*rows.columns)
 
 
 def run_dedup_lines(stream: DataFrame, store: str, checkpoint: str) -> str:
-    run_available(dedup_line_versions(stream).writeStream.format("parquet").outputMode("append"),
-                  checkpoint, store)
+    """Append each arriving line version to the store once, also if its drop comes again much later.
+
+    The store itself is the memory, so no state grows with the history.  A
+    micro-batch that is run again after a stop finds the rows that it had
+    already appended and adds the others.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        stores.write_partitioned(new_versions(batch.sparkSession, batch, store), store, "landing_day", mode="append")
+    run_available(stream.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return store
 
 
@@ -51,27 +66,16 @@ def run_stock_balance(stream: DataFrame, result: str, checkpoint: str) -> str:
     return result
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a line's first row (earliest drop day) the first time the line is seen, then nothing."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["landing_day"], kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
 def first_line_rows(stream: DataFrame) -> DataFrame:
-    """The first arriving row of each order line, once per line across all micro-batches.
+    """Per line that arrives: its first row so far (``first``) and the time of the latest micro-batch with it.
 
-    State per line is one flag.  The earliest drop day inside a micro-batch
-    wins, so several drops per batch give the same result as one per batch.
+    A row is marked with its micro-batch's time, which stays the same if the
+    batch is run again.  The earliest batch wins, and inside it the earliest
+    drop day.  A line is new in a batch if both times are the same.
     """
-    return stream.groupBy("order_item_id").applyInPandasWithState(
-        _first_arrival, outputStructType=stream.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    row = F.struct("arrived", "landing_day", "order_id", "product_id", "total_price")
+    return stream.withColumn("arrived", F.current_timestamp()).groupBy("order_item_id").agg(
+        F.min(row).alias("first"), F.max("arrived").alias("latest"))
 
 
 REVENUE_KEYS = ["order_date", "category"]
@@ -81,7 +85,7 @@ def run_daily_revenue(spark: SparkSession, stream: DataFrame, shop_orders: DataF
                       result_root: str, checkpoint: str) -> str:
     """Live lines and revenue per order day and category, each line counted once.
 
-    Each micro-batch's first rows are joined to the staged orders they refer
+    The first rows of lines that are new in a micro-batch are joined to the staged orders they refer
     to (only those orders are staged per batch) and to the staged products
     (unmatched lines are skipped), summed per group and added to the totals
     of the previous batch.  Totals are written per batch id, so a replayed
@@ -90,7 +94,8 @@ def run_daily_revenue(spark: SparkSession, stream: DataFrame, shop_orders: DataF
     """
     prods = staged_products.select("product_id", "category")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(touched: DataFrame, batch_id: int) -> None:
+        batch = touched.where(F.col("first.arrived") == F.col("latest")).select("first.*")
         referenced = shop_orders.join(batch.select("order_id").distinct(), "order_id", "left_semi")
         orders = staging.stg_orders(referenced).select("order_id", "order_date")
         rows = batch.join(orders, "order_id", "inner").join(prods, "product_id", "inner")
@@ -104,7 +109,7 @@ def run_daily_revenue(spark: SparkSession, stream: DataFrame, shop_orders: DataF
                       F.col("revenue").cast(MONEY_SUM).alias("revenue")).write.mode("overwrite").parquet(
             f"{result_root}/batch={batch_id}")
 
-    run_available(first_line_rows(stream).writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+    run_available(first_line_rows(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return result_root
 
 
