@@ -591,13 +591,24 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Chance per registered customer of no order in the next 90 days."""
     t = _t(spark, root)
-    return analytics.churn_prediction(staging.stg_orders(t.shop_orders), _fact(t), AS_OF)
+    return analytics.churn_prediction(*_landed_before(t, AS_OF - timedelta(days=90)), _known_orders(t, t.shop_orders), _fact(t), AS_OF)
+
+
+def _known_orders(t: ShopTables, shop_orders: DataFrame) -> DataFrame:
+    """Staged orders of customers in the shopper list."""
+    return staging.stg_orders(shop_orders).join(staging.stg_customers(t.shoppers).select("customer_id"), "customer_id", "left_semi")
+
+
+def _landed_before(t: ShopTables, day: date) -> tuple[DataFrame, DataFrame]:
+    """Known customers' orders and the fact, from drops before ``day``."""
+    lines, orders = (incremental.landed_by(table, day - timedelta(days=1)) for table in (t.order_lines, t.shop_orders))
+    return _known_orders(t, orders), sales.fact_orders(lines, orders, t.products)
 
 
 def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour clusters of registered customers (k-means on RFM and category mix)."""
     t = _t(spark, root)
-    return analytics.customer_clusters(staging.stg_orders(t.shop_orders), _fact(t), AS_OF)
+    return analytics.customer_clusters(_known_orders(t, t.shop_orders), _fact(t), AS_OF)
 
 
 def stock_monthly_close(spark: SparkSession, root: str) -> DataFrame:

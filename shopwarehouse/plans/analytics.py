@@ -8,6 +8,8 @@ per-category time series are windows over at most one row per calendar day.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -200,10 +202,15 @@ def churn_labels(staged_orders: DataFrame, cutoff: Column, horizon_days: int) ->
     return later.select("customer_id").distinct().withColumn("active", F.lit(1.0))
 
 
-def churn_training_set(staged_orders: DataFrame, fact: DataFrame, as_of=None, horizon_days: int = 90) -> DataFrame:
-    """Features at as_of - horizon and whether the customer then ordered within the horizon."""
+def churn_training_set(orders_then: DataFrame, fact_then: DataFrame, staged_orders: DataFrame, as_of=None,
+                       horizon_days: int = 90) -> DataFrame:
+    """Features at as_of - horizon and whether the customer then ordered within the horizon.
+
+    ``orders_then`` and ``fact_then`` hold what had landed by then, so that no
+    later return or late order is learned from.
+    """
     cutoff = F.date_sub(date_lit(as_of), horizon_days)
-    feats = churn_features(staged_orders, fact, cutoff)
+    feats = churn_features(orders_then, fact_then, cutoff)
     labels = churn_labels(staged_orders, cutoff, horizon_days)
     return feats.join(labels, "customer_id", "left").withColumn(
         "label", F.when(F.col("active").isNull(), 1.0).otherwise(0.0)).drop("active")
@@ -216,17 +223,26 @@ def churn_model(training: DataFrame, reg: float = 0.01):
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
     ])
-    return pipe.fit(training)
+    model = pipe.fit(training)
+    _warn_unsettled("churn model", model.stages[-1].summary.totalIterations, 100)
+    return model
+
+
+def _warn_unsettled(what: str, iterations: int, limit: int) -> None:
+    """Say so when a model used up its iterations, as it may not have settled."""
+    if iterations >= limit:
+        warnings.warn(f"{what} stopped after {limit} iterations without settling", stacklevel=3)
 
 
-def churn_prediction(staged_orders: DataFrame, fact: DataFrame, as_of=None, horizon_days: int = 90) -> DataFrame:
+def churn_prediction(orders_then: DataFrame, fact_then: DataFrame, staged_orders: DataFrame, fact: DataFrame, as_of=None,
+                     horizon_days: int = 90) -> DataFrame:
     """Chance that each registered customer places no order in the next ``horizon_days`` days.
 
     The model learns from the customers' state ``horizon_days`` before
     ``as_of`` and what happened in the following ``horizon_days`` days, then
     scores their state at ``as_of``.
     """
-    model = churn_model(churn_training_set(staged_orders, fact, as_of, horizon_days))
+    model = churn_model(churn_training_set(orders_then, fact_then, staged_orders, as_of, horizon_days))
     current = churn_features(staged_orders, fact, date_lit(as_of))
     scored = model.transform(current)
     p = vector_to_array("probability")[1]
@@ -280,6 +296,7 @@ def customer_clusters(staged_orders: DataFrame, fact: DataFrame, as_of=None, k:
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=tol),
     ])
     model = pipe.fit(feats)
+    _warn_unsettled("customer clusters", model.stages[-1].summary.numIter, max_iter)
     centers = model.stages[-1].clusterCenters()
     out = model.transform(feats)
     centre = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])[F.col("cluster")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -21,9 +22,7 @@ def _tables(spark):
 
 def test_churn_model_beats_chance_on_held_out_customers(spark):
     t = _tables(spark)
-    orders = staging.stg_orders(t.shop_orders)
-    fact = jobs._fact(t)
-    data = analytics.churn_training_set(orders, fact, jobs.AS_OF)
+    data = analytics.churn_training_set(*jobs._landed_before(t, jobs.AS_OF - dt.timedelta(days=90)), jobs._known_orders(t, t.shop_orders), jobs.AS_OF)
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(5))
     train, held_out = data.where(bucket != 0), data.where(bucket == 0)
     model = analytics.churn_model(train)
@@ -32,9 +31,12 @@ def test_churn_model_beats_chance_on_held_out_customers(spark):
     assert auc > 0.6, auc
 
 
-def test_churn_scores_every_ordering_customer(spark):
-    out = jobs.churn_prediction(spark, os.path.join(data_dir(), "sf0.01"))
-    rows = out.collect()
+def test_churn_scores_every_known_ordering_customer(spark):
+    t = _tables(spark)
+    rows = jobs.churn_prediction(spark, t.root).collect()
+    known = {r[0] for r in staging.stg_customers(t.shoppers).select("customer_id").collect()}
+    ordering = {r[0] for r in t.shop_orders.where("not is_guest and order_date is not null").select("customer_id").collect()}
+    assert {r["customer_id"] for r in rows} == known & ordering
     assert len({r["customer_id"] for r in rows}) == len(rows) > 0
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in rows)
 
