@@ -22,6 +22,8 @@ from shopwarehouse.session import new_run_folder
 
 CAPACITY = 2_048
 FITTING_STEPS = 60
+# Part of the pieces that patterns take; the others are packed by best fit.
+PATTERN_SHARE = 0.9
 
 
 def patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -39,7 +41,28 @@ def patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def repeats(table: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """How often to use each pattern: x >= 0 with the least squares of (lengths used - histogram), rounded down to what there is."""
+    """How often to use each pattern: x >= 0 with the least squares of (lengths used - histogram), in whole numbers.
+
+    With few pieces there are more patterns than sequences and most counts lie below 1.  So the
+    running sum of the counts is rounded, not each count: neighbouring patterns share their longest
+    piece, and each length is used about as often as fitted.  A share of all lengths is held back, as
+    best fit needs a mixture to fill its sequences.
+    """
+    out = np.zeros(len(table), np.int64)
+    x = _fitted(table, histogram) * PATTERN_SHARE
+    counts = np.diff(np.floor(np.cumsum(x) + 0.5), prepend=0).astype(int)
+    chosen = np.flatnonzero(counts)
+    left = histogram.tolist()
+    left[0] = 3 * sum(left)  # a pair lacks a third piece as often as it likes
+    for k, (a, b, c), wanted in zip(chosen.tolist(), table[chosen].tolist(), counts[chosen].tolist()):
+        out[k] = more = min(wanted, left[a] // (1 + (a == b) + (a == c)), left[b] // (1 + (b == c)), left[c])
+        left[a] -= more
+        left[b] -= more
+        left[c] -= more
+    return out
+
+
+def _fitted(table: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     used = table > 0
     weight = np.bincount(table[used], minlength=len(histogram)).astype(float)
     x = np.zeros(len(table))
@@ -48,14 +71,7 @@ def repeats(table: np.ndarray, histogram: np.ndarray) -> np.ndarray:
         step = np.where(weight > 0, missing / np.maximum(weight, 1), 0)
         step[0] = 0
         x = np.maximum(0, x + step[table].sum(axis=1) * (2 / 3))
-    left = histogram.copy()
-    out = np.zeros(len(table), np.int64)
-    chosen = np.flatnonzero(x >= 1)
-    for k in chosen[np.argsort(-x[chosen], kind="stable")].tolist():
-        kinds, times = np.unique(table[k][table[k] > 0], return_counts=True)
-        out[k] = min(int(x[k]), *(left[kinds] // times).tolist())
-        left[kinds] -= out[k] * times
-    return out
+    return x
 
 
 class Slots:

@@ -1,7 +1,8 @@
 """Near-duplicates by SimHash: 64-bit fingerprints of word shingles that differ in few bits.
 
-Fingerprints within RADIUS bits agree fully on at least one of RADIUS + 1 bands of their
-bits, so only those that share a band are compared.  Members of a band's group are stored
+The bits are cut into RADIUS + SHARED bands.  Fingerprints within RADIUS bits agree fully on at
+least SHARED of them, so only those that share such a choice of bands are compared: half of all
+bits, which keeps groups small in large corpora.  Members of a group are stored
 as bit planes, 64 to a block: one bitwise operation advances 64 distances at once, counted
 in carry-save adders, and a block is dropped once all its distances exceed the radius.
 """
@@ -9,6 +10,7 @@ in carry-save adders, and a block is dropped once all its distances exceed the r
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from shopwarehouse.session import new_run_folder
 SHINGLE_WORDS = 3
 SEED = 42
 RADIUS = 3
-# A band's group is dealt into chunks of about this size, and each pair of chunks is compared in a task of its own.
+SHARED = 3
+# A group is dealt into chunks of about this size, and each pair of chunks is compared in a task of its own.
 CHUNK = 4_096
 _AT_ONCE = 1 << 18
 
@@ -128,12 +131,16 @@ def _least_linked(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.
     return least
 
 
+def band_masks(radius: int) -> list[int]:
+    """Bits of every choice of SHARED bands, as signed 64-bit numbers."""
+    edges = [64 * k // (radius + SHARED) for k in range(radius + SHARED + 1)]
+    bands = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    return [int(np.uint64(sum(chosen)).astype(np.int64)) for chosen in combinations(bands, SHARED)]
+
+
 def _links(values: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) between ids of fingerprints that differ in at most radius bits, enough to connect all that are linked."""
-    bands = radius + 1
-    width = -(-64 // bands)
-    keyed = values.select("id", "value", F.posexplode(F.array(*(
-        F.shiftrightunsigned("value", band * width).bitwiseAND((1 << min(width, 64 - band * width)) - 1) for band in range(bands)))).alias("band", "bits"))
+    keyed = values.select("id", "value", F.posexplode(F.array(*(F.col("value").bitwiseAND(F.lit(mask)) for mask in band_masks(radius)))).alias("band", "bits"))
     crowded = keyed.groupBy("band", "bits").count().where(F.col("count") > CHUNK).select(
         "band", "bits", F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks"))
     dealt = keyed.join(crowded, ["band", "bits"], "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
@@ -141,14 +148,24 @@ def _links(values: DataFrame, radius: int) -> DataFrame:
     dealt = dealt.withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         "id", "value", "band", "bits", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
 
+    def linked(rows: pa.Table) -> pa.RecordBatch:
+        ids, value, group = (rows[name].to_numpy() for name in ("id", "value", "group"))
+        least = _least_linked(len(ids), close_pairs(value.view(np.uint64), group, radius))
+        moved = np.flatnonzero(least != np.arange(len(ids)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[least[moved]]), pa.array(ids[moved])], ["a", "b"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = list(batches)
-        if kept:
-            table = pa.Table.from_batches(kept)
-            ids, value, group = (table[name].to_numpy() for name in ("id", "value", "group"))
-            least = _least_linked(len(ids), close_pairs(value.view(np.uint64), group, radius))
-            moved = np.flatnonzero(least != np.arange(len(ids)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[least[moved]]), pa.array(ids[moved])], ["a", "b"])
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _AT_ONCE:
+                rows = pa.Table.from_batches(held)
+                group = rows["group"].to_numpy()
+                whole = int(np.searchsorted(group, group[-1]))  # the last group may go on in the next batch
+                yield linked(rows.slice(0, whole))
+                held = rows.slice(whole).to_batches()
+        if held:
+            yield linked(pa.Table.from_batches(held))
 
     group = ["band", "bits", "low", "high"]
     return dealt.repartition(*group).select("id", "value", F.xxhash64(*group).alias("group")).sortWithinPartitions("group", "id").mapInArrow(compare, "a long, b long")
