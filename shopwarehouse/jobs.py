@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shopwarehouse.operators.checks import enforce
 from shopwarehouse.plans import (analytics, audits, calendars, corrections, customers, estimates, incremental, inventory, loads,
-                                 products, quality, rebuild, reconciliation, refresh, reports, retention, sales, staging)
+                                 products, quality, rebuild, recommendations, reconciliation, refresh, reports, retention, sales, staging)
 from shopwarehouse.session import new_run_folder, work_root
 from shopwarehouse.sources import landing, schemas, stores
 from shopwarehouse.sources.tables import ShopTables, source_scan
@@ -669,3 +669,31 @@ def row_lineage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return reconciliation.row_lineage(t.order_lines, t.shop_orders, t.stock_moves, staging.stg_orders(t.shop_orders),
                                       staging.stg_products(t.products), _fact(t))
+
+
+def guest_order_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Orders without a customer, attributed to the one known shopper at the shipping address."""
+    t = _t(spark, root)
+    return customers.guest_order_matching(t.shop_orders, t.shoppers)
+
+
+def personal_data_expiry(spark: SparkSession, root: str, keep_days: int = 365) -> DataFrame:
+    """The order store after the personal data of customers who long stopped ordering was erased."""
+    t, wh = _t(spark, root), new_run_folder(spark, "expiry")
+    orders = stores.load_replace(t.shop_orders, f"{wh}/raw/orders")
+    retention.expire_personal_data(spark, orders, stores.load_replace(t.shoppers, f"{wh}/raw/customers"), f"{wh}/work", keep_days)
+    return stores.read_store(spark, orders, schemas.SHOP_ORDERS)
+
+
+def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The products that each known customer is most likely to buy next."""
+    purchases, products_now = _purchases(_t(spark, root))
+    return recommendations.recommend(purchases, products_now, k)
+
+
+def _purchases(t: ShopTables) -> tuple[DataFrame, DataFrame]:
+    """Known customers' fact lines, written once, and the staged products."""
+    bought = _fact(t).join(staging.stg_customers(t.shoppers).select("customer_id"), "customer_id", "left_semi").select(
+        "customer_id", "product_id", "order_id", "order_date")
+    stored = stores.load_replace(bought, f"{new_run_folder(t.spark, 'purchases')}/lines")
+    return t.spark.read.parquet(stored), staging.stg_products(t.products)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopwarehouse.functions.dates import date_lit, months_between_starts
 from shopwarehouse.functions.money import as_double, msum, msum_exact, safe_divide
+from shopwarehouse.operators.dedup import greatest_row_per_key
 from shopwarehouse.functions.segments import (activity_segment, customer_value_segment, lifecycle_stage,
                                               purchase_frequency_segment)
 
@@ -260,3 +261,21 @@ def lifecycle_migration(staged_orders: DataFrame, staged_customers: DataFrame) -
         F.when(last_order.isNotNull(), stage(F.date_sub("month_start", 1), last_order, spend)).alias("from_stage"),
         stage(F.last_day("month_start"), F.col("last_order"), F.col("spend")).alias("to_stage"),
     ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def guest_order_matching(shop_orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Orders without a customer, with the one known shopper who lives at the shipping address.
+
+    An address that several shoppers share decides nothing.  Shoppers are
+    counted per address before the join, so an address gives one row however
+    many live there or were sent twice.  Text is compared exactly.
+    """
+    place = ["shipping_address", "shipping_city", "shipping_state"]
+    at_home = shoppers.where(F.col("customer_id").isNotNull()).groupBy(
+        F.col("address").alias(place[0]), F.col("city").alias(place[1]), F.col("state").alias(place[2])).agg(
+        F.count_distinct("customer_id").alias("shoppers"), F.min("customer_id").alias("resident"))
+    orders = greatest_row_per_key(shop_orders.where(F.col("customer_id").isNull() & F.col("order_id").isNotNull()).select(
+        "order_id", F.to_date("order_date").alias("order_date"), "total_amount", *place), ["order_id"])
+    matched = F.coalesce(F.col("shoppers"), F.lit(0))
+    return orders.join(at_home, place, "left").select(
+        "order_id", "order_date", "total_amount", matched.alias("matched_shoppers"), F.when(matched == 1, F.col("resident")).alias("customer_id"))

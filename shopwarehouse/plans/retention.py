@@ -96,3 +96,44 @@ def archive_report(spark: SparkSession, root: str) -> DataFrame:
             F.sum("archived_rows").alias("archived_rows"), F.sum("kept_rows").alias("kept_rows"))
             .select(F.lit(table).alias("table_name"), "order_month", "archived_rows", "kept_rows"))
     return parts[0].unionByName(parts[1])
+
+
+SHIPPING = ["shipping_address", "shipping_city", "shipping_state", "shipping_zip"]
+
+
+def without_expired(orders: DataFrame, shoppers: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Orders and shoppers without the personal data of customers who neither ordered nor joined since ``cutoff``.
+
+    Their orders stay, without customer and address.  Orders that had no
+    customer lose their address once they are dated before the cutoff; they
+    are set apart, so that they do not all meet in one task of the join.
+    """
+    recent = F.to_date("order_date") >= F.lit(cutoff)
+    current = orders.where(recent).select("customer_id").unionAll(
+        shoppers.where(F.col("join_date") >= F.lit(cutoff)).select("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
+
+    def erased(rows: DataFrame, expired, columns: list[str]) -> DataFrame:
+        return rows.select(*[F.when(~expired, F.col(c)).alias(c) if c in columns else F.col(c) for c in orders.columns])
+    named = orders.where(F.col("customer_id").isNotNull()).join(current.withColumn("current", F.lit(True)), "customer_id", "left")
+    unnamed = orders.where(F.col("customer_id").isNull())
+    kept = erased(named, F.col("current").isNull(), ["customer_id", *SHIPPING]).unionAll(
+        erased(unnamed, F.coalesce(~recent, F.lit(False)), SHIPPING))
+    return kept, shoppers.join(current, "customer_id", "left_semi").select(*shoppers.columns)
+
+
+def expire_personal_data(spark: SparkSession, orders_store: str, shoppers_store: str, work: str, keep_days: int = 365) -> None:
+    """Erase the personal data of customers without an order or joining date in the last ``keep_days`` days, in both stores.
+
+    Both stores are replaced in one change, which a rerun finishes after a stop.
+    """
+    staging = f"{work}/expiry"
+    staged.finish(spark, staging)
+    orders, shoppers = spark.read.parquet(orders_store), spark.read.parquet(shoppers_store)
+    latest = orders.agg(F.to_date(F.max("order_date"))).first()[0]
+    if latest is None:
+        return
+    folder = staged.new_change(staging)
+    kept = without_expired(orders, shoppers, latest - dt.timedelta(days=keep_days))
+    staged.apply(spark, staging, folder, [
+        staged.Write(stores.load_replace(rows, f"{folder}/{name}"), store)
+        for name, rows, store in zip(("orders", "shoppers"), kept, (orders_store, shoppers_store))])

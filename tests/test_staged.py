@@ -142,6 +142,25 @@ def test_archive_loses_and_doubles_nothing(spark, scratch_dir, monkeypatch, at,
     assert retention.archived_rows(spark, scratch_dir, retention.LINES).where("order_item_id = 'g'").count() == 1
 
 
+def test_expired_personal_data(spark, scratch_dir, monkeypatch):
+    old, new = DAYS[0], DAYS[10]
+    orders = frame(spark, schemas.SHOP_ORDERS, "order_id customer_id order_date shipping_city", [
+        ("o1", "gone", _at(old), "A"), ("o1", "gone", _at(old), "A"), ("o2", "gone", None, "B"), ("o3", "back", _at(old), "C"), ("o4", "back", _at(new), "D"),
+        ("o5", "joined", _at(old), "E"), ("o6", None, _at(old), "F"), ("o7", None, _at(new), "G"), ("o8", None, None, "H")])
+    shoppers = frame(spark, schemas.SHOPPERS, "customer_id join_date", [("gone", old), ("back", None), ("joined", new), ("never", None), (None, new), ("back", None)])
+    places = [stores.load_replace(orders, f"{scratch_dir}/orders"), stores.load_replace(shoppers, f"{scratch_dir}/shoppers")]
+    with monkeypatch.context() as patch:
+        stop_at(patch, 1, before=False)
+        with pytest.raises(Stopped):
+            retention.expire_personal_data(spark, *places, f"{scratch_dir}/work", keep_days=5)
+    for _ in range(2):
+        retention.expire_personal_data(spark, *places, f"{scratch_dir}/work", keep_days=5)
+        left = spark.read.parquet(places[0]).select("order_id", "customer_id", "shipping_city")
+        assert Counter(map(tuple, left.collect())) == Counter([("o1", None, None)] * 2 + [
+            ("o2", None, None), ("o3", "back", "C"), ("o4", "back", "D"), ("o5", "joined", "E"), ("o6", None, None), ("o7", None, "G"), ("o8", None, "H")])
+        assert Counter(r.customer_id for r in spark.read.parquet(places[1]).collect()) == {"back": 2, "joined": 1}
+
+
 def test_publish_replaces_files_of_a_stopped_attempt(spark, scratch_dir):
     target = f"{scratch_dir}/master"
     landing.csv_sink(spark.range(2), target)
