@@ -18,7 +18,9 @@ def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     model = language_id.learn(language_id.sample_texts(docs))
     if not model.languages:
         return docs
-    rows = docs.select(F.struct("*").alias("row"), language_id.identify(F.col("text"), model).alias("found"))
+    # Exploding an array of one keeps Spark from identifying each text twice, for the filter and for the result.
+    found = F.explode(F.array(language_id.identify(F.col("text"), model)))
+    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
     return rows.where(F.col("found.lang") != language_id.UNDETERMINED).select(
         F.col("row").withField("lang", F.coalesce("row.lang", "found.lang")).alias("row")).select("row.*")
 
