@@ -4,16 +4,19 @@ COVER is a difference cover modulo PERIOD: whatever the distance of two word pos
 shift below PERIOD puts both on the cover.  So two equal windows of WINDOW words hold an equal
 anchor, ANCHOR words that start on the cover in both.  Only anchors are compared across the
 whole corpus; from those that repeat, the search extends to the windows around them.
+
+Documents are dealt into blocks.  A block sends each distinct hash once, however often its
+documents hold it, so that a passage found everywhere makes one row per block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm.hash_exchange import block_words, by_range, dealt, groups, in_order, packed, unpacked
+from shopwarehouse.llm.hash_exchange import block_words, dealt, groups, in_order
 from shopwarehouse.llm.texts import NOT_SPACE, blocks, covered, per_text, window_hashes, words
 
 WINDOW = 20
@@ -30,33 +33,8 @@ def _anchors(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start[on_cover], hashed[on_cover]
 
 
-def _repeated_elsewhere(table: pa.Table) -> pa.Table:
-    """For one range of hashes: those that other blocks have too, by block."""
-    parts = [unpacked(data.as_py(), np.uint64) for data in table["hashes"]]
-    hashes = np.concatenate(parts)
-    distinct, times = np.unique(hashes, return_counts=True)
-    again = distinct[times > 1]
-    return _answers(table, [part[np.isin(part, again, assume_unique=True)] for part in parts])
-
-
-def _earlier_elsewhere(table: pa.Table) -> pa.Table:
-    """For one range of hashes: those that a block with a smaller key has too, by block."""
-    parts = [unpacked(data.as_py(), np.uint64) for data in table["hashes"]]
-    keys = [unpacked(data.as_py(), np.int64) for data in table["keys"]]
-    distinct, which = np.unique(np.concatenate(parts), return_inverse=True)
-    least = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(least, which, np.concatenate(keys))
-    later = np.split(np.concatenate(keys) > least[which], np.cumsum([len(part) for part in parts])[:-1])
-    return _answers(table, [part[k] for part, k in zip(parts, later)])
-
-
-def _answers(table: pa.Table, found: list[np.ndarray]) -> pa.Table:
-    rows = [(block, packed(part)) for block, part in zip(table["block"].to_pylist(), found) if len(part)]
-    return pa.table({"block": pa.array([r[0] for r in rows], pa.int32()), "hashes": pa.array([r[1] for r in rows], pa.binary())})
-
-
 def _told(answers: pa.Table) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(unpacked(data.as_py(), np.uint64) for data in answers["hashes"])])
+    return answers["hash"].to_numpy().view(np.uint64)
 
 
 def _kept_texts(column: pa.ChunkedArray, removed: np.ndarray) -> list[bytes]:
@@ -83,36 +61,25 @@ def dedup_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     joins the words that stay with one space.  Null and empty texts have no words.  Of rows
     that share a key, the one with the smaller text comes first.
     """
-    count = groups(docs, text)
-    ranges = count // 2
-    block = dealt(docs, count, key, text)
+    block = dealt(docs, groups(docs, text), key, text)
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        number = table["block"][0].as_py()
         _, hashed = _anchors(*block_words(in_order(table)["text"]))
-        hashed = np.unique(hashed)
-        rows = [(part, packed(hashed[k])) for part, k in by_range(hashed, ranges)]
-        return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([number] * len(rows), pa.int32()),
-                         "hashes": pa.array([r[1] for r in rows], pa.binary())})
+        return _sent(table, np.unique(hashed))
 
     def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = []
-        if len(table):
-            table = in_order(table)
-            hashes, text = block_words(table["text"])
-            start, hashed = _anchors(hashes, text)
-            distinct, which, times = np.unique(hashed, return_inverse=True, return_counts=True)
-            again = (times > 1) | np.isin(distinct, _told(answers), assume_unique=True)
-            # Windows that hold a repeated anchor begin up to PERIOD - 1 words before it.
-            near = covered(np.maximum(start[again[which]] - PERIOD + 1, 0), PERIOD, len(hashes) + PERIOD)
-            start, hashed = window_hashes(hashes, text, WINDOW)
-            start, hashed = start[near[start]], hashed[near[start]]
-            distinct, first = np.unique(hashed, return_index=True)
-            keys = table["key"].fill_null(int(_FIRST_KEY)).to_numpy().astype(np.int64)[text[start[first]]]
-            rows = [(part, packed(distinct[k]), packed(keys[k])) for part, k in by_range(distinct, ranges)]
-        number = table["block"][0].as_py() if rows else 0
-        return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([number] * len(rows), pa.int32()),
-                         "hashes": pa.array([r[1] for r in rows], pa.binary()), "keys": pa.array([r[2] for r in rows], pa.binary())})
+        table = in_order(table)
+        hashes, text = block_words(table["text"])
+        start, hashed = _anchors(hashes, text)
+        distinct, which, times = np.unique(hashed, return_inverse=True, return_counts=True)
+        again = (times > 1) | np.isin(distinct, _told(answers), assume_unique=True)
+        # Windows that hold a repeated anchor begin up to PERIOD - 1 words before it.
+        near = covered(np.maximum(start[again[which]] - PERIOD + 1, 0), PERIOD, len(hashes) + PERIOD)
+        start, hashed = window_hashes(hashes, text, WINDOW)
+        start, hashed = start[near[start]], hashed[near[start]]
+        distinct, first = np.unique(hashed, return_index=True)
+        keys = table["key"].cast(pa.int64()).fill_null(int(_FIRST_KEY)).to_numpy()
+        return _sent(table, distinct).append_column("key", pa.array(keys[text[start[first]]]))
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = in_order(table)
@@ -125,9 +92,15 @@ def dedup_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.table({"key": table["key"].cast(pa.int64()), "n_words": pa.array(per_text(text, len(table)), pa.int64()),
                          "n_removed": pa.array(per_text(text[removed], len(table)), pa.int64()), "kept": kept})
 
-    anchors = block.groupBy("block").applyInArrow(send_anchors, "part int, block int, hashes binary")
-    repeated = anchors.groupBy("part").applyInArrow(_repeated_elsewhere, "block int, hashes binary")
-    windows = block.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send_windows, "part int, block int, hashes binary, keys binary")
-    earlier = windows.groupBy("part").applyInArrow(_earlier_elsewhere, "block int, hashes binary")
-    found = block.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(remove, "key long, n_words long, n_removed long, kept string")
+    same = Window.partitionBy("hash")
+    anchors = block.groupBy("block").applyInArrow(send_anchors, "block int, hash long")
+    repeated = anchors.withColumn("blocks", F.count("*").over(same)).where("blocks > 1").select("block", "hash")
+    windows = block.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send_windows, "block int, hash long, key long")
+    later = windows.withColumn("first", F.min("key").over(same)).where("key > first").select("block", "hash")
+    found = block.groupBy("block").cogroup(later.groupBy("block")).applyInArrow(remove, "key long, n_words long, n_removed long, kept string")
     return found.withColumnRenamed("key", key)
+
+
+def _sent(table: pa.Table, hashes: np.ndarray) -> pa.Table:
+    """Hashes as rows that name the block they come from."""
+    return pa.table({"block": pa.array(np.full(len(hashes), table["block"][0].as_py(), np.int32)), "hash": pa.array(hashes.view(np.int64))})
