@@ -1,19 +1,15 @@
-"""Exchange of 64-bit hashes between blocks of documents.
+"""Blocks of documents whose distinct word sequences are compared as 64-bit hashes.
 
-Documents are dealt into blocks by key.  A block sends its distinct hashes, sorted, to the
-ranges of the hash space that they fall in; a range holds what all blocks have of it and can
-answer each.  A row carries many hashes, compressed with their high bytes together, which
-take little room because they are sorted.
+Documents are dealt into blocks by key.  A block sends each distinct hash as one row, however
+many of its documents hold it, so that even the most frequent sequence makes no more rows
+than there are blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +18,8 @@ from shopwarehouse.llm.texts import NOT_SPACE, Texts, Words, blocks, word_hashes
 GROUP_BYTES = 16 << 20
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, all first bytes before all second ones, and so on."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
-
-
-def unpacked(data: bytes, kind) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
 def groups(docs: DataFrame, text: str = "text", per_partition: int = 2) -> int:
-    """Number of blocks, and of ranges: enough to keep each small and to spread them evenly over the partitions.  A power of 2."""
+    """Number of blocks: enough to keep each small and to spread them evenly over the partitions.  A power of 2."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return 1 << max(per_partition * partitions, total // GROUP_BYTES).bit_length()
@@ -43,15 +29,6 @@ def dealt(docs: DataFrame, count: int, key: str = "doc_id", text: str = "text",
     return docs.select(F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("block"), F.col(key).alias("key"), F.col(text).alias("text"), *more)
 
 
-def by_range(hashes: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
-    """The filled ranges of sorted hashes."""
-    part = (hashes >> np.uint64(65 - count.bit_length())).astype(np.int64)
-    edges = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]])
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        if a < b:
-            yield int(part[a]), slice(a, b)
-
-
 def in_order(table: pa.Table) -> pa.Table:
     """A block's documents by key, null first; the same order whenever the block is read."""
     return table.take(pc.sort_indices(table, [("key", "ascending"), ("text", "ascending")], null_placement="at_start"))

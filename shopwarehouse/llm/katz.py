@@ -1,21 +1,28 @@
-"""Katz backoff language model over word pairs, counted and applied block by block.
+"""Katz backoff language model over up to three words, counted and applied block by block.
 
-A pair seen in training gets its Good-Turing discounted share of the first word's count;
-any other pair gets the second word's own probability, weighted so that the probabilities
-after each word add up to 1.  Counts and weights are kept in tables partitioned by hash range,
-which answer every block of documents for just the words and pairs that it holds.
+A sequence of words seen in training gets its Good-Turing discounted share of the count of
+the words before its last one.  Any other gets the chance that its last word has after a
+shorter history, weighted so that the chances after each history add up to 1.  The first
+word of a text has only the end of another text before it.
+
+Documents are dealt into blocks.  A block sends its distinct sequences with their counts,
+and Spark adds these up.  It hears back only of sequences that other blocks hold too: of
+all others, its own count is the whole one.  Backoff weights are found in the same way.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwarehouse.llm.hash_exchange import block_words, by_range, dealt, groups, in_order, packed, unpacked
+from shopwarehouse.llm.hash_exchange import block_words, dealt, groups, in_order
 from shopwarehouse.llm.texts import LOWER, mixed, per_text
 
+# Words in the longest sequences.
+ORDER = 3
 # Counts up to this are discounted by Good-Turing; larger ones by a small share, so that every word leaves room for new successors.
 RELIABLE = 5
 LARGE_DISCOUNT = 0.001
@@ -23,8 +30,6 @@ LARGE_DISCOUNT = 0.001
 ADDED = 0.1
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_WORDS, _PAIRS, _WEIGHTS, _TOTALS = range(4)
-_STATISTICS = RELIABLE + 3
 
 
 def kept_shares(statistics: np.ndarray) -> np.ndarray:
@@ -53,106 +58,131 @@ def word_chances(counts: np.ndarray, statistics: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, keep[np.minimum(counts, RELIABLE + 1)] * counts, left if statistics[1] else 1) / every
 
 
+class _Grams:
+    """A block's distinct sequences of one length; context and suffix number those without the last and the first word."""
+
+    def __init__(self, hashes: np.ndarray, at: np.ndarray, training: np.ndarray, lower: _Grams | None):
+        self.hashes, first, which = np.unique(hashes[at], return_index=True, return_inverse=True)
+        self.which = np.full(len(hashes), -1)
+        self.which[at] = which
+        self.counts = np.bincount(which, training[at], len(self.hashes)).astype(np.int64)
+        # Whether this block speaks for a sequence where all sequences are gone through once.
+        self.own = self.counts > 0
+        if lower:
+            # Before the first token of a block stands an end, as its last token is.
+            self.context, self.suffix = lower.which[at[first] - 1], lower.which[at[first]]
+
+
 class _Block:
-    """A block's tokens: words in lower case and an end after each text, which also stands before the first word."""
+    """A block's tokens, words in lower case and an end after each text, and their sequences by length."""
 
     def __init__(self, table: pa.Table):
-        table = in_order(table)
+        self.number, table = table["block"][0].as_py(), in_order(table)
         hashes, text = block_words(table["text"], LOWER)
         ends = np.cumsum(per_text(text, len(table)))
         tokens = np.insert(hashes, ends, _END)
         self.table, self.text = table, np.insert(text, ends, np.arange(len(table), dtype=text.dtype))
-        self.words, self.word = np.unique(tokens, return_inverse=True)
-        self.before = np.append(np.searchsorted(self.words, _END), self.word[:-1])
-        self.pairs, self.first, self.pair = np.unique(mixed(mixed(self.words)[self.before] + tokens), return_index=True, return_inverse=True)
+        training = table["training"].to_numpy().astype(float)[self.text]
+        place = np.arange(len(tokens)) - np.searchsorted(self.text, self.text)
+        self.grams, sequence = [], tokens
+        for size in range(1, ORDER + 1):
+            if size > 1:
+                sequence = mixed(mixed(np.roll(sequence, 1)) + tokens)
+            self.grams.append(_Grams(sequence, np.flatnonzero(place >= size - 2), training, self.grams[-1] if self.grams else None))
 
     def told(self, answers: pa.Table) -> None:
-        """Take in what the tables say of this block's words and pairs, which came back in the order of the ranges."""
-        rows = sorted(zip(answers["kind"].to_pylist(), answers["part"].to_pylist(), answers["values"]), key=lambda row: row[:2])
-
-        def values(kind: int, form) -> np.ndarray:
-            return np.concatenate([np.zeros(0, form), *(unpacked(data.as_py(), form) for k, _, data in rows if k == kind)])
-
-        self.statistics = values(_TOTALS, np.int64).reshape(2, -1)
-        self.counts, pairs, self.weights = values(_WORDS, np.int64) >> 1, values(_PAIRS, np.int64), values(_WEIGHTS, np.float32)
-        self.chances = word_chances(self.counts, self.statistics[0])
-        # The last bit marks the one block that speaks for a pair.
-        self.own = (pairs & 1).astype(bool)
-        count, history = pairs >> 1, self.before[self.first]
-        self.after = kept_shares(self.statistics[1])[np.minimum(count, RELIABLE + 1)] * count / np.maximum(self.counts[history], 1)
-
-
-def _send_counts(ranges: int):
-    def send(table: pa.Table) -> pa.Table:
-        number, block = table["block"][0].as_py(), _Block(table)
-        training = block.table["training"].to_numpy().astype(float)[block.text]
-        rows = []
-        for kind, hashes, which in ((_WORDS, block.words, block.word), (_PAIRS, block.pairs, block.pair)):
-            counts = np.bincount(which, training, len(hashes)).astype(np.int64)
-            rows += [(kind, part, number, packed(hashes[k]), packed(counts[k])) for part, k in by_range(hashes, ranges)]
-        return pa.table(dict(zip(("kind", "part", "block", "hashes", "counts"), map(pa.array, zip(*rows))))).cast(_SENT)
-    return send
-
-
-_SENT = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
-
-
-def _answers(table: pa.Table, kind: int, values: np.ndarray, sizes: list[int]) -> dict:
-    parts = np.split(values, np.cumsum(sizes)[:-1])
-    return {"block": table["block"], "kind": pa.array([kind] * len(sizes), pa.int32()), "part": table["part"], "values": pa.array(map(packed, parts), pa.binary())}
-
-
-def _count(table: pa.Table) -> pa.Table:
-    """Totals for one range of words or pairs, to each block that asked; the first answer also has the range's statistics."""
-    hashes = [unpacked(data.as_py(), np.uint64) for data in table["hashes"]]
-    counts = np.concatenate([unpacked(data.as_py(), np.int64) for data in table["counts"]])
-    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, which, counts)
-    # The block with the least number among those that have seen it speaks for it.
-    block = np.repeat(table["block"].to_numpy(), [len(part) for part in hashes])
-    least = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(least, which[counts > 0], block[counts > 0])
-    kind = table["kind"][0].as_py()
-    out = _answers(table, kind, total[which] * 2 + (least[which] == block), [len(part) for part in hashes])
-    statistics = [int((total > 0).sum()), int(total.sum()), *np.bincount(np.minimum(total, RELIABLE + 2), minlength=RELIABLE + 3)[1:RELIABLE + 2].tolist()]
-    return pa.table(out | {"statistics": pa.array([statistics] + [None] * (len(table) - 1), pa.list_(pa.int64()))})
-
-
-def _send_sums(ranges: int):
-    def send(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """For each word, over the pairs it begins: the probability they take, and what their second words have by themselves."""
-        number, block = table["block"][0].as_py(), _Block(table)
-        block.told(answers)
-        first = block.first[block.own]
-        taken = np.bincount(block.before[first], block.after[block.own], len(block.words)).astype(np.float32)
-        alone = np.bincount(block.before[first], block.chances[block.word[first]], len(block.words)).astype(np.float32)
-        rows = [(part, number, packed(block.words[k]), packed(taken[k]), packed(alone[k])) for part, k in by_range(block.words, ranges)]
-        return pa.table(dict(zip(("part", "block", "hashes", "taken", "alone"), map(pa.array, zip(*rows))))).cast(
-            pa.schema([("part", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary()), ("taken", pa.binary()), ("alone", pa.binary())]))
-    return send
-
-
-def _weigh(table: pa.Table) -> pa.Table:
-    """Backoff weights for one range of words: what their pairs leave, over what unseen successors have by themselves."""
-    hashes = [unpacked(data.as_py(), np.uint64) for data in table["hashes"]]
-    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    taken, alone = (np.bincount(which, np.concatenate([unpacked(data.as_py(), np.float32) for data in table[name]]), len(distinct)) for name in ("taken", "alone"))
-    weight = ((1 - taken) / np.maximum(1 - alone, 1e-12)).astype(np.float32)
-    return pa.table(_answers(table, _WEIGHTS, weight[which], [len(part) for part in hashes]))
+        """Take in the statistics and the counts of sequences that other blocks hold too; then find the chances of all seen ones."""
+        size, hashes, count, more = (answers[name].to_numpy() for name in ("size", "hash", "count", "more"))
+        self.statistics = np.zeros((ORDER, RELIABLE + 3), np.int64)
+        for n, r, number, total in zip(*(column[size > 0] for column in (size, hashes, count, more))):
+            self.statistics[n - 1, :2] += number, total
+            if r <= RELIABLE + 1:
+                self.statistics[n - 1, r + 1] = number
+        shared = size == 0
+        answered = _Answers(hashes[shared])
+        lower = None
+        for grams, statistics in zip(self.grams, self.statistics):
+            grams.shared, row = answered.find(grams.hashes)
+            grams.counts[grams.shared], grams.own[grams.shared] = count[shared][row], more[shared][row] == self.number
+            if lower:
+                grams.chance = kept_shares(statistics)[np.minimum(grams.counts, RELIABLE + 1)] * grams.counts / np.maximum(lower.counts[grams.context], 1)
+                # Over the seen sequences after each history: the chance they take, and what their last words have after the shorter history.
+                # The end of a seen sequence is seen as well, so the latter needs no weights.
+                own = grams.own
+                lower.taken = np.bincount(grams.context[own], grams.chance[own], len(lower.hashes)).astype(float)
+                lower.alone = np.bincount(grams.context[own], lower.chance[grams.suffix[own]], len(lower.hashes)).astype(float)
+                lower.wanted = np.bincount(grams.context, grams.counts == 0, len(lower.hashes)) > 0
+            else:
+                grams.chance = word_chances(grams.counts, statistics)
+            lower = grams
+
+    def back_off(self, answers: pa.Table) -> None:
+        """Give unseen sequences their chances, shorter ones first."""
+        answered = _Answers(answers["hash"].to_numpy())
+        for lower, grams in zip(self.grams, self.grams[1:]):
+            found, row = answered.find(lower.hashes)
+            lower.taken[found], lower.alone[found] = answers["taken"].to_numpy()[row], answers["alone"].to_numpy()[row]
+            weight = (1 - lower.taken) / np.maximum(1 - lower.alone, 1e-12)
+            grams.chance = np.where(grams.counts > 0, grams.chance, weight[grams.context] * lower.chance[grams.suffix])
+
+
+class _Answers:
+    """Rows by their hash."""
+
+    def __init__(self, hashes: np.ndarray):
+        hashes = hashes.view(np.uint64)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these have a row, and the rows of those."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        found = self.hashes[at] == hashes
+        return found, self.order[at[found]]
+
+
+def _rows(block: _Block, **columns: list[np.ndarray]) -> pa.Table:
+    table = {name: pa.array(np.concatenate(parts)) for name, parts in columns.items()}
+    return pa.table({"block": pa.array(np.full(len(table["hash"]), block.number, np.int32))} | table)
+
+
+def _send_counts(table: pa.Table) -> pa.Table:
+    block = _Block(table)
+    return _rows(block, size=[np.full(len(g.hashes), n, np.int32) for n, g in enumerate(block.grams, 1)],
+                 hash=[g.hashes.view(np.int64) for g in block.grams], count=[g.counts for g in block.grams])
 
 
-def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
+def _send_sums(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """For histories that other blocks hold too: what this block's sequences add to the sums, and whether it needs them."""
+    if not len(table):
+        return pa.table({})
     block = _Block(table)
     block.told(answers)
-    every, distinct = block.statistics[0][1], block.statistics[0][0]
-    seen = block.after[block.pair] > 0
-    chance = np.where(seen, block.after[block.pair], block.weights[block.before].astype(float) * block.chances[block.word])
-    plain = np.log10((block.counts + ADDED) / (every + ADDED * (distinct + 1)))
+    lower = block.grams[:-1]
+    sent = [g.shared & (g.wanted | (g.taken > 0)) for g in lower]
+    return _rows(block, hash=[g.hashes[k].view(np.int64) for g, k in zip(lower, sent)],
+                 **{name: [getattr(g, name)[k] for g, k in zip(lower, sent)] for name in ("taken", "alone", "wanted")})
+
+
+def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    if not len(table):
+        return pa.table({})
+    block = _Block(table)
+    sums = pc.is_valid(answers["taken"])
+    block.told(answers.filter(pc.invert(sums)))
+    block.back_off(answers.filter(sums))
+    chance = np.zeros(len(block.text))
+    for grams in block.grams:
+        has = grams.which >= 0
+        chance[has] = grams.chance[grams.which[has]]
+    word, (distinct, every) = block.grams[0], block.statistics[0][:2]
+    plain = np.log10((word.counts + ADDED) / (every + ADDED * (distinct + 1)))
     n = len(block.table)
     return pa.table({"key": block.table["key"], "held_out": pa.array(~block.table["training"].to_numpy()), "n_tokens": pa.array(per_text(block.text, n), pa.int64()),
-                     "n_known": pa.array(per_text(block.text[block.counts[block.word] > 0], n), pa.int64()), "train_tokens": pa.array([int(every)] * n, pa.int64()),
-                     "base_score": per_text(block.text, n, plain[block.word]), "score": per_text(block.text, n, np.log10(chance))})
+                     "n_known": pa.array(per_text(block.text[word.counts[word.which] > 0], n), pa.int64()), "train_tokens": pa.array([int(every)] * n, pa.int64()),
+                     "base_score": per_text(block.text, n, plain[word.which]), "score": per_text(block.text, n, np.log10(chance))})
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,31 +193,18 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     one by one with ADDED on each count, score of the backoff model.
     """
     count = groups(docs, text, per_partition=1)
-    ranges = count // 4
     block = dealt(docs, count, key, text, F.coalesce(training, F.lit(False)).alias("training"))
-    answer = "block int, kind int, part int, values binary"
-    counted = block.groupBy("block").applyInArrow(_send_counts(ranges), "kind int, part int, block int, hashes binary, counts binary").groupBy("kind", "part").applyInArrow(
-        _count, f"{answer}, statistics array<long>")
-
-    def summed(table: pa.Table) -> pa.Table:
-        totals = np.zeros((2, _STATISTICS), np.int64)
-        for kind, statistics in zip(table["kind"].to_pylist(), table["statistics"].to_pylist()):
-            totals[kind] += statistics
-        return pa.table({"block": pa.array(range(count), pa.int32()), "kind": pa.array([_TOTALS] * count, pa.int32()), "part": pa.array([0] * count, pa.int32()),
-                         "values": pa.array([packed(totals.ravel())] * count, pa.binary())})
-
-    # One short row per range of hashes.
-    totals = counted.where("statistics is not null").select("kind", "statistics").groupBy().applyInArrow(summed, answer)
-    known = counted.select("block", "kind", "part", "values").unionAll(totals)
-    weights = block.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_present(_send_sums(ranges)), "part int, block int, hashes binary, taken binary, alone binary").groupBy(
-        "part").applyInArrow(_weigh, answer)
+    same = Window.partitionBy("hash")
+    counted = block.groupBy("block").applyInArrow(_send_counts, "block int, size int, hash long, count long").select(
+        "block", "size", "hash", F.sum("count").over(same).alias("total"), F.count("*").over(same).alias("blocks"),
+        F.coalesce(F.min(F.when(F.col("count") > 0, F.col("block"))).over(same), F.lit(-1)).cast("long").alias("speaker"))
+    shared = counted.where("blocks > 1").select("block", F.lit(0).alias("size"), "hash", F.col("total").alias("count"), F.col("speaker").alias("more"))
+    # A few rows, how many sequences of each length were seen how often, go to every block.
+    statistics = counted.where("block = speaker").groupBy("size", F.least("total", F.lit(RELIABLE + 2)).cast("long").alias("hash")).agg(
+        F.count("*").alias("count"), F.sum("total").alias("more")).select(F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"), "size", "hash", "count", "more")
+    known = shared.unionByName(statistics)
+    sums = block.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_send_sums, "block int, hash long, taken double, alone double, wanted boolean")
+    sums = sums.select("block", "hash", "wanted", *(F.sum(name).over(same).alias(name) for name in ("taken", "alone"))).where("wanted").drop("wanted")
     kind = docs.schema[key].dataType.simpleString()
-    return block.groupBy("block").cogroup(known.unionAll(weights).groupBy("block")).applyInArrow(
-        _present(_score), f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("key", key)
-
-
-def _present(work):
-    """Totals go to every block number, also to those without documents: they have nothing to do."""
-    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        return work(table, answers) if len(table) else pa.table({})
-    return run
+    return block.groupBy("block").cogroup(known.unionByName(sums, allowMissingColumns=True).groupBy("block")).applyInArrow(
+        _score, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("key", key)

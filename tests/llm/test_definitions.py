@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopwarehouse.llm import packing, quality, simhash
+from shopwarehouse.llm import katz, packing, quality, simhash
 
 TEXTS = [None, "", "  \n ", "One", "one two", "One two three", "a b c a b c a b c", "É à la Ünï ß 日本 語 x", "tabs\tand\x0bfeeds\x0c here\r\n", "word " * 3000,
          "# <b> * $5 & 100% | done\nsame line here\nother\nsame line here\n\n\nsame line here", "x y   z \x1c w", "123 4567 ... !!! don't", "😀 mixed 😀 emoji 😀 mixed 😀 emoji"]
@@ -97,3 +97,33 @@ def test_patterns_fill_most_sequences():
     assert slots.sequences == -(-total // 2_048)
     assert used.sum() > 0.5 * (slots.sequences - histogram[-1])
     assert sum(row[1] for row in slots.rows) == histogram.sum()
+
+
+def test_backoff_scores(spark):
+    """Scores against the recursive definition, in words; after any history the chances of all words add up to 1."""
+    rng = np.random.default_rng(3)
+    rows = [(k, " ".join(rng.choice(list("abcdefghij"), int(n), p=np.arange(1, 11) / 55))) for k, n in enumerate(rng.integers(0, 25, 60))]
+    rows += [(60, None), (61, "new words a b"), (62, rows[5][1]), (62, rows[5][1])]
+    got = {r.doc_id: r.score for r in katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 != 0).collect()}
+    tokens = {key: ["</s>", *(text or "").split(), "</s>"] for key, text in rows}
+    counts = [Counter() for _ in range(3)]
+    for key, text in rows:
+        if key % 4:
+            for n, seen in enumerate(counts, 1):
+                seen.update(tuple(tokens[key][k:k + n]) for k in range(1 if n == 1 else 0, len(tokens[key]) - n + 1))
+    statistics = [np.array([len(c), sum(c.values()), *(sum(v == r for v in c.values()) for r in range(1, katz.RELIABLE + 2))]) for c in counts]
+    words = [w for w, in counts[0]]
+
+    def chance(history: tuple, word: str) -> float:
+        if not history:
+            return float(katz.word_chances(np.array([counts[0][word,]]), statistics[0])[0])
+        n = len(history)
+        count = counts[n][*history, word]
+        if count:
+            return katz.kept_shares(statistics[n])[min(count, katz.RELIABLE + 1)] * count / counts[n - 1][history]
+        after = [w for w in words if counts[n][*history, w]]
+        return (1 - sum(chance(history, w) for w in after)) / (1 - sum(chance(history[1:], w) for w in after)) * chance(history[1:], word)
+
+    for key, text in tokens.items():
+        assert got[key] == pytest.approx(sum(np.log10(chance(tuple(text[max(0, k - 2):k]), text[k])) for k in range(1, len(text))))
+    assert all(sum(chance(history, w) for w in [*words, "unseen"]) == pytest.approx(1) for history in [("</s>",), ("a", "b"), ("j", "j"), ("</s>", "c"), ("new", "a")])
