@@ -98,7 +98,7 @@ class _Block:
             self.statistics[n - 1, :2] += number, total
             if r <= RELIABLE + 1:
                 self.statistics[n - 1, r + 1] = number
-        shared = size == 0
+        shared = size < 0
         answered = _Answers(hashes[shared])
         lower = None
         for grams, statistics in zip(self.grams, self.statistics):
@@ -198,13 +198,16 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     counted = block.groupBy("block").applyInArrow(_send_counts, "block int, size int, hash long, count long").select(
         "block", "size", "hash", F.sum("count").over(same).alias("total"), F.count("*").over(same).alias("blocks"),
         F.coalesce(F.min(F.when(F.col("count") > 0, F.col("block"))).over(same), F.lit(-1)).cast("long").alias("speaker"))
-    shared = counted.where("blocks > 1").select("block", F.lit(0).alias("size"), "hash", F.col("total").alias("count"), F.col("speaker").alias("more"))
+    # Sequences have a size below 0, statistics one above.  Both use all columns, so that Spark counts and shuffles once for the two.
+    shared = counted.where("blocks > 1").select("block", F.negative("size").alias("size"), "hash", F.col("total").alias("count"), F.col("speaker").alias("more"))
     # A few rows, how many sequences of each length were seen how often, go to every block.
     statistics = counted.where("block = speaker").groupBy("size", F.least("total", F.lit(RELIABLE + 2)).cast("long").alias("hash")).agg(
         F.count("*").alias("count"), F.sum("total").alias("more")).select(F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"), "size", "hash", "count", "more")
-    known = shared.unionByName(statistics)
+    # Dealt out to the blocks once, for the sums and for the scores.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = shared.unionByName(statistics).repartition(partitions, "block")
     sums = block.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_send_sums, "block int, hash long, taken double, alone double, wanted boolean")
-    sums = sums.select("block", "hash", "wanted", *(F.sum(name).over(same).alias(name) for name in ("taken", "alone"))).where("wanted").drop("wanted")
+    sums = sums.select("block", "hash", "wanted", *(F.sum(name).over(same).alias(name) for name in ("taken", "alone"))).where("wanted").drop("wanted").repartition(partitions, "block")
     kind = docs.schema[key].dataType.simpleString()
     return block.groupBy("block").cogroup(known.unionByName(sums, allowMissingColumns=True).groupBy("block")).applyInArrow(
         _score, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("key", key)
