@@ -22,6 +22,15 @@ from shopwarehouse.functions.money import as_double, msum_exact
 from shopwarehouse.functions.dates import date_lit
 from shopwarehouse.plans.customers import registered_orders
 from shopwarehouse.plans.quality import CATEGORIES
+from shopwarehouse.session import new_run_folder
+from shopwarehouse.sources import stores
+
+
+def _stored(features: DataFrame, label: str) -> DataFrame:
+    """The rows, written once and read back: training and scoring go over them many times."""
+    spark = features.sparkSession
+    return spark.read.parquet(stores.load_replace(features, f"{new_run_folder(spark, label)}/features"))
+
 
 # ---------------------------------------------------------------- anomalies
 
@@ -289,7 +298,7 @@ def customer_clusters(staged_orders: DataFrame, fact: DataFrame, as_of=None, k:
     Returns each customer's cluster, its raw features and its distance to the
     cluster centre in standardised units.
     """
-    feats = cluster_features(staged_orders, fact, as_of)
+    feats = _stored(cluster_features(staged_orders, fact, as_of), "clusters")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

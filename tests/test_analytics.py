@@ -55,3 +55,12 @@ def test_clusters_are_a_stable_partition(spark):
     assert (nearest == labels).mean() > 0.99
     dist = np.sqrt(((z - centres[np.searchsorted(ids, labels)]) ** 2).sum(axis=1))
     assert np.allclose(dist, out["distance_to_centre"].to_numpy(), atol=1e-3)
+
+
+def _reads_stored_rows(df) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "Join" not in plan and "Window" not in plan
+
+
+def test_clusters_are_found_on_features_computed_once(spark):
+    assert _reads_stored_rows(jobs.customer_clusters(spark, os.path.join(data_dir(), "sf0.001")))
