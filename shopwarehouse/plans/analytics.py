@@ -251,7 +251,7 @@ def churn_prediction(orders_then: DataFrame, fact_then: DataFrame, staged_orders
     ``as_of`` and what happened in the following ``horizon_days`` days, then
     scores their state at ``as_of``.
     """
-    model = churn_model(churn_training_set(orders_then, fact_then, staged_orders, as_of, horizon_days))
+    model = churn_model(_stored(churn_training_set(orders_then, fact_then, staged_orders, as_of, horizon_days), "churn"))
     current = churn_features(staged_orders, fact, date_lit(as_of))
     scored = model.transform(current)
     p = vector_to_array("probability")[1]

@@ -64,3 +64,10 @@ def _reads_stored_rows(df) -> bool:
 
 def test_clusters_are_found_on_features_computed_once(spark):
     assert _reads_stored_rows(jobs.customer_clusters(spark, os.path.join(data_dir(), "sf0.001")))
+
+
+def test_churn_model_learns_from_features_computed_once(spark, monkeypatch):
+    trained, model = [], analytics.churn_model
+    monkeypatch.setattr(analytics, "churn_model", lambda training: trained.append(training) or model(training))
+    jobs.churn_prediction(spark, os.path.join(data_dir(), "sf0.001"))
+    assert [_reads_stored_rows(df) for df in trained] == [True]
