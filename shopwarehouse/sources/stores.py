@@ -4,6 +4,9 @@ Paths may be any Hadoop URI (hdfs://, s3a://, abfss://, file:/...).  Writes of
 day-partitioned tables ask adaptive execution to rebalance rows by the
 partition column first: each day's rows go to few tasks, so each day gets few
 files, while a day too large for one task is split across several.
+
+Files are compressed with zstd: most bytes of a row are ids in random hexadecimal
+digits, which faster codecs leave at full length.
 """
 
 from __future__ import annotations
@@ -13,16 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+COMPRESSION = "zstd"
+
 
 def load_replace(df: DataFrame, target: str) -> str:
     """Replace the whole store with ``df`` (full extracts, dimensions, marts)."""
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").parquet(target, compression=COMPRESSION)
     return target
 
 
 def load_append(df: DataFrame, target: str) -> str:
     """Append ``df`` to an unpartitioned store, creating it on first use.  Nothing is deduplicated."""
-    df.write.mode("append").parquet(target)
+    df.write.mode("append").parquet(target, compression=COMPRESSION)
     return target
 
 
@@ -36,7 +41,7 @@ def write_partitioned(df: DataFrame, target: str, by: Sequence[str] | str, mode:
     """
     cols = [by] if isinstance(by, str) else list(by)
     writer = df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
-    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(target)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(target, compression=COMPRESSION)
     return target
 
 

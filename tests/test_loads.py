@@ -122,3 +122,11 @@ def test_seed_load(spark, scratch_dir):
     landing.csv_sink(days, f"{scratch_dir}/seed")
     target = calendars.seed_load(spark, f"{scratch_dir}/seed", calendars.DATE_DIMENSION_SCHEMA, f"{scratch_dir}/t")
     assert sorted(spark.read.parquet(target).collect()) == sorted(days.collect())
+
+
+def test_stores_are_compressed_with_zstd(spark, scratch_dir):
+    rows = spark.range(4).selectExpr("uuid() AS id", "id % 2 AS day")
+    written = [stores.load_replace(rows, f"{scratch_dir}/whole"), stores.load_append(rows, f"{scratch_dir}/added"),
+               stores.write_partitioned(rows, f"{scratch_dir}/by_day", "day")]
+    files = [name for path in written for name in spark.read.parquet(path).inputFiles()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
