@@ -170,7 +170,15 @@ def test_terms_are_judged_by_the_whole_corpus(spark):
     near = "Please write to Zorba or the office at z@mail.example for more"
     rows = [(1, near), (2, near)] + [(k, f"On day {k} the office was open, for more see below") for k in range(10, 400)]
     found = {r[0]: [near[s.start:s.end] for s in r[1] if s.kind == "term"] for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {key: ["write", "Zorba"] if key < 3 else [] for key, _ in rows}
+    assert found == {key: ["Please", "write", "Zorba"] if key < 3 else [] for key, _ in rows}
+
+
+def test_terms_far_from_the_value_are_judged(spark):
+    # Names and addresses are made up for the test.
+    far = "(Zorba) " + "we were open on every day of the week " * 20 + "mail zorba.office@mail.example"
+    rows = [(1, far), (2, far + " ")] + [(k, f"we were open on every day of the week {k}, mail or call") for k in range(10, 400)]
+    spans = {r[0]: r[1] for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s.kind, far[s.start:s.end]) for s in spans[1]] == [("email", "zorba.office@mail.example"), ("term", "Zorba")] and not spans[10]
 
 
 def test_scores_and_exact_normalisation(docs, texts):
