@@ -30,8 +30,8 @@ AS_OF = date(2026, 7, 1)
 LOADED_AT = datetime(2026, 7, 1, 2, 0, 0)
 
 
-def _t(spark: SparkSession, root: str) -> ShopTables:
-    return ShopTables(spark, root)
+def _t(spark: SparkSession, root: str, short: bool = False) -> ShopTables:
+    return ShopTables(spark, root, short)
 
 
 def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, by: str | None = None,
@@ -98,7 +98,9 @@ def dim_products(spark: SparkSession, root: str, warehouse: str | None = None) -
 # Shared model builders for the reports below.
 
 def _fact(t: ShopTables) -> DataFrame:
-    return sales.fact_orders(t.order_lines, t.shop_orders, t.products)
+    """The order fact, with short ids if the tables have them."""
+    build = sales.short_fact_orders if t.short else sales.fact_orders
+    return build(t.order_lines, t.shop_orders, t.products)
 
 
 def _dim_customers(t: ShopTables) -> DataFrame:

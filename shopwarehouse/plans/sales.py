@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwarehouse.functions.ids import full_ids, short_ids
 from shopwarehouse.functions.money import safe_divide
 from shopwarehouse.operators.rollup import order_customer_rollup
 from shopwarehouse.functions.segments import return_flag
@@ -66,7 +67,12 @@ def fact_orders(order_lines: DataFrame, shop_orders: DataFrame, products: DataFr
     is_returned is true for any return status other than exactly
     'not_returned'; NULL status is false.  Guests and every status stay.
     """
-    return fact_orders_from_staged(stg_order_items(order_lines), stg_orders(shop_orders), stg_products(products))
+    return full_ids(short_fact_orders(order_lines, shop_orders, products))
+
+
+def short_fact_orders(order_lines: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with short ids, for models that join or group it further."""
+    return fact_orders_from_staged(stg_order_items(short_ids(order_lines)), stg_orders(short_ids(shop_orders)), stg_products(short_ids(products)))
 
 
 DAILY_SALES_KEYS = ["order_date", "category", "brand"]
@@ -107,5 +113,5 @@ def daily_sales(order_lines: DataFrame, shop_orders: DataFrame, products: DataFr
     Built from staging, not from the stored fact, so late lines that the
     incremental fact never receives still count here.
     """
-    rows = joined_lines(stg_order_items(order_lines), stg_orders(shop_orders), stg_products(products))
+    rows = joined_lines(stg_order_items(short_ids(order_lines)), stg_orders(short_ids(shop_orders)), stg_products(short_ids(products)))
     return daily_sales_from_joined(rows)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shopwarehouse.functions.ids import with_short_ids
+
 COMPRESSION = "zstd"
 
 
@@ -40,7 +42,7 @@ def write_partitioned(df: DataFrame, target: str, by: Sequence[str] | str, mode:
     session's own overwrite mode is.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    writer = df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
+    writer = with_short_ids(df, lambda rows: rows.hint("rebalance", *cols)).write.mode(mode).partitionBy(*cols)
     writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(target, compression=COMPRESSION)
     return target
 

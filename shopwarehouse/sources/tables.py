@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwarehouse.functions.ids import short_ids
 from shopwarehouse.sources.schemas import RAW_SCHEMAS
 
 
@@ -22,15 +23,17 @@ def source_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 @dataclass
 class ShopTables:
-    """The five raw tables of one warehouse, read lazily and at most once each."""
+    """The five raw tables of one warehouse, read lazily and at most once each; on request with short ids."""
 
     spark: SparkSession
     root: str
+    short: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = source_scan(self.spark, self.root, name)
+            rows = source_scan(self.spark, self.root, name)
+            self._cache[name] = short_ids(rows) if self.short else rows
         return self._cache[name]
 
     @property
