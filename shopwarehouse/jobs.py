@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwarehouse.functions.ids import full_ids
 from shopwarehouse.operators.checks import enforce
 from shopwarehouse.plans import (analytics, audits, calendars, corrections, customers, estimates, incremental, inventory, loads,
                                  products, quality, rebuild, recommendations, reconciliation, refresh, reports, retention, sales, staging)
@@ -649,7 +650,7 @@ def lifecycle_migration(spark: SparkSession, root: str) -> DataFrame:
 
 def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products bought together in one order, with their lift."""
-    return reports.product_affinity(_fact(_t(spark, root)))
+    return full_ids(reports.product_affinity(_fact(_t(spark, root, short=True))), ["product_a", "product_b"])
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
