@@ -690,8 +690,8 @@ def personal_data_expiry(spark: SparkSession, root: str, keep_days: int = 365) -
 
 def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The products that each known customer is most likely to buy next."""
-    purchases, products_now = _purchases(_t(spark, root))
-    return recommendations.recommend(purchases, products_now, k)
+    purchases, products_now = _purchases(_t(spark, root, short=True))
+    return full_ids(recommendations.recommend(purchases, products_now, k))
 
 
 def _purchases(t: ShopTables) -> tuple[DataFrame, DataFrame]:
