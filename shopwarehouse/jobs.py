@@ -324,8 +324,8 @@ def line_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 def lookback_miss_report(spark: SparkSession, root: str) -> DataFrame:
     """Fact lines a daily three-day-lookback merge never loads or leaves outdated."""
-    t = _t(spark, root)
-    return audits.lookback_miss_report(_fact(t), t.order_lines, t.shop_orders, lookback_days=3)
+    t = _t(spark, root, short=True)
+    return full_ids(audits.lookback_miss_report(_fact(t), t.order_lines, t.shop_orders, lookback_days=3))
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
