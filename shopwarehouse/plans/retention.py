@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwarehouse.functions.ids import full_ids, short_ids
 from shopwarehouse.operators import staged
 from shopwarehouse.sources import schemas, stores
 
@@ -49,7 +50,7 @@ def archive_orders(spark: SparkSession, root: str, keep_days: int = 365) -> dt.d
     """
     staging = f"{root}/work/archive"
     staged.finish(spark, staging)
-    orders, lines = active_rows(spark, root, ORDERS), active_rows(spark, root, LINES)
+    orders, lines = short_ids(active_rows(spark, root, ORDERS)), short_ids(active_rows(spark, root, LINES))
     latest = orders.agg(F.max("order_day")).first()[0]
     if latest is None:
         return None
@@ -60,22 +61,22 @@ def archive_orders(spark: SparkSession, root: str, keep_days: int = 365) -> dt.d
     moved = {
         ORDERS: old.withColumn("order_month", F.trunc("order_day", "month")),
         LINES: lines.join(_order_days(old), "order_id").unionByName(
-            strays.join(_order_days(archived_rows(spark, root, ORDERS)), "order_id"))
+            strays.join(_order_days(short_ids(archived_rows(spark, root, ORDERS))), "order_id"))
         .withColumn("order_month", F.trunc("order_day", "month")).drop("order_day"),
     }
     folder = staged.new_change(staging)
     run = folder.rsplit("/", 1)[1]
     into_archive, out_of_active = [], []
     for table, by in ACTIVE.items():
-        rows = spark.read.parquet(stores.load_replace(moved[table], f"{folder}/{table}"))
+        rows = spark.read.parquet(stores.load_replace(full_ids(moved[table]), f"{folder}/{table}"))
         values = [r[0] for r in rows.select(by).distinct().collect()]
         if not values:
             continue
         into_archive.append(staged.Write(f"{folder}/{table}", f"{root}/archive/{table}/run={run}"))
         kept = f"{folder}/{table}-kept"
         staged.list_partitions(spark, values, kept)
-        stores.load_replace(active_rows(spark, root, table).where(staged.in_values(F.col(by), values)).join(
-            rows.select("order_id"), "order_id", "left_anti"), kept)
+        active = short_ids(active_rows(spark, root, table).where(staged.in_values(F.col(by), values)))
+        stores.load_replace(full_ids(active.join(short_ids(rows.select("order_id")), "order_id", "left_anti")), kept)
         out_of_active.append(staged.Write(kept, f"{root}/raw/{table}", by, whole=False))
     if into_archive:
         staged.apply(spark, staging, folder, into_archive + out_of_active)
@@ -84,8 +85,8 @@ def archive_orders(spark: SparkSession, root: str, keep_days: int = 365) -> dt.d
 
 def archive_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows in the archive and in the active store, per table and month of the row's order (NULL if unknown)."""
-    days = _order_days(active_rows(spark, root, ORDERS))
-    months = {ORDERS: active_rows(spark, root, ORDERS), LINES: active_rows(spark, root, LINES).join(days, "order_id", "left")}
+    days = _order_days(short_ids(active_rows(spark, root, ORDERS)))
+    months = {ORDERS: active_rows(spark, root, ORDERS), LINES: short_ids(active_rows(spark, root, LINES)).join(days, "order_id", "left")}
     parts = []
     for table, active in months.items():
         kept = active.groupBy(F.trunc("order_day", "month").alias("order_month")).agg(
