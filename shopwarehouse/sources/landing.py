@@ -70,8 +70,8 @@ def landing_day_scan(spark: SparkSession, root: str, folder: str, day: date | st
     return _restore_empty(reader.schema(schema).option("enforceSchema", "false").csv(day_path(root, folder, day)))
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
+def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> str:
+    df.write.options(**CSV_OPTIONS).mode(mode).csv(path, compression=compression)
     return path
 
 

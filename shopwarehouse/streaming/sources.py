@@ -11,13 +11,13 @@ from shopwarehouse.sources.landing import _QUOTED_EMPTY, CSV_OPTIONS
 
 
 def drop_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 4) -> DataFrame:
-    """Rows of the CSV drop files arriving under ``path`` (declared schema, header row).
+    """Rows of the CSV drop files, plain or gzipped, arriving under ``path`` (declared schema, header row).
 
     Files are taken oldest first, at most ``max_files_per_trigger`` per
     micro-batch, which bounds the size of each batch.
     """
     reader = (spark.readStream.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _QUOTED_EMPTY)
-              .option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", "*.csv"))
+              .option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", "*.{csv,csv.gz}"))
     df = reader.csv(path)
     cols = [F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopwarehouse.functions.ids import full_ids, id_columns, short_ids
 from shopwarehouse.functions.money import MONEY_SUM, as_double, msum_exact
 from shopwarehouse.operators import staged
 from shopwarehouse.operators.dedup import first_per_key
@@ -24,12 +25,13 @@ def new_versions(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
     The store is partitioned by landing_day, so rows are compared with those of
     their own drop days only, however large the history is.
     """
-    first = first_per_key(rows, VERSION, [F.col(c).desc_nulls_last() for c in rows.columns if c not in VERSION])
+    first = first_per_key(short_ids(rows), VERSION, [F.col(c).desc_nulls_last() for c in rows.columns if c not in VERSION])
     if not stores.store_exists(spark, store):
-        return first
+        return full_ids(first, id_columns(rows))
     days = [r[0] for r in rows.select("landing_day").distinct().collect()]
     held = spark.read.schema(rows.schema).parquet(store).where(staged.in_values(F.col("landing_day"), days))
-    return first.join(held.select(*VERSION), VERSION, "left_anti").select(*rows.columns)
+    new = first.join(short_ids(held.select(*VERSION)), VERSION, "left_anti").select(*rows.columns)
+    return full_ids(new, id_columns(rows))
 
 
 def run_dedup_lines(stream: DataFrame, store: str, checkpoint: str) -> str:

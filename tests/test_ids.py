@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from shopwarehouse import jobs
 from shopwarehouse.functions.ids import full_ids, short_ids
 from shopwarehouse.plans import audits, recommendations, reports, sales
+from shopwarehouse.sources import schemas
+from shopwarehouse.sources.landing import csv_sink
 from shopwarehouse.sources.tables import ShopTables
+from shopwarehouse.streaming.ingest import ingest_drops
+from shopwarehouse.streaming.sources import drop_stream
+from tests.rows import frame
 
 UUID = "67d3e7c8-f6f2-4a34-bb41-d95cd3c23bd9"
 
@@ -47,3 +54,10 @@ def test_shuffles_carry_short_ids(spark, sf_small, model):
         "recommendations": lambda: recommendations.recommend(jobs._fact(t).select("customer_id", "product_id"), jobs.staging.stg_products(t.products)),
         "daily_sales": lambda: sales.daily_sales(raw.order_lines, raw.shop_orders, raw.products)}
     assert _text_ids_shuffled(models[model]()) == set()
+
+
+def test_gzipped_drops_are_read(spark, scratch_dir):
+    lines = frame(spark, schemas.ORDER_LINES, "order_item_id order_id landing_day", [(UUID, "o1", date(2026, 1, 1)), ("l2", None, date(2026, 1, 1))])
+    csv_sink(lines, f"{scratch_dir}/landing", compression="gzip")
+    store = ingest_drops(drop_stream(spark, f"{scratch_dir}/landing", schemas.ORDER_LINES), f"{scratch_dir}/store", f"{scratch_dir}/checkpoint")
+    assert {r.order_item_id for r in spark.read.parquet(store).collect()} == {UUID, "l2"}
