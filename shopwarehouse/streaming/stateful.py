@@ -94,7 +94,7 @@ def run_daily_revenue(spark: SparkSession, stream: DataFrame, shop_orders: DataF
     batch rewrites the same snapshot.  Returns the snapshot folder root; see
     ``latest_snapshot``.
     """
-    prods = staged_products.select("product_id", "category")
+    prods, shop_orders = short_ids(staged_products.select("product_id", "category")), short_ids(shop_orders)
 
     def publish(touched: DataFrame, batch_id: int) -> None:
         batch = touched.where(F.col("first.arrived") == F.col("latest")).select("first.*")
@@ -111,7 +111,7 @@ def run_daily_revenue(spark: SparkSession, stream: DataFrame, shop_orders: DataF
                       F.col("revenue").cast(MONEY_SUM).alias("revenue")).write.mode("overwrite").parquet(
             f"{result_root}/batch={batch_id}")
 
-    run_available(first_line_rows(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    run_available(first_line_rows(short_ids(stream)).writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return result_root
 
 
