@@ -8,7 +8,7 @@ import pytest
 
 from shopwarehouse import jobs
 from shopwarehouse.functions.ids import full_ids, short_ids
-from shopwarehouse.plans import audits, recommendations, reports, sales
+from shopwarehouse.plans import audits, incremental, recommendations, reports, sales
 from shopwarehouse.sources import schemas
 from shopwarehouse.sources.landing import csv_sink
 from shopwarehouse.sources.tables import ShopTables
@@ -43,7 +43,7 @@ def _text_ids_shuffled(df) -> set[str]:
     return found
 
 
-@pytest.mark.parametrize("model", ["fact", "affinity", "misses", "recommendations", "daily_sales"])
+@pytest.mark.parametrize("model", ["fact", "affinity", "misses", "recommendations", "daily_sales", "catch_up"])
 def test_shuffles_carry_short_ids(spark, sf_small, model):
     t = ShopTables(spark, sf_small, short=True)
     raw = ShopTables(spark, sf_small)
@@ -52,7 +52,8 @@ def test_shuffles_carry_short_ids(spark, sf_small, model):
         "affinity": lambda: reports.product_affinity(jobs._fact(t)),
         "misses": lambda: audits.lookback_miss_report(jobs._fact(t), t.order_lines, t.shop_orders),
         "recommendations": lambda: recommendations.recommend(jobs._fact(t).select("customer_id", "product_id"), jobs.staging.stg_products(t.products)),
-        "daily_sales": lambda: sales.daily_sales(raw.order_lines, raw.shop_orders, raw.products)}
+        "daily_sales": lambda: sales.daily_sales(raw.order_lines, raw.shop_orders, raw.products),
+        "catch_up": lambda: incremental.fact_catch_up(raw.order_lines, raw.shop_orders, raw.products, date(2026, 1, 1), date(2026, 2, 1))}
     assert _text_ids_shuffled(models[model]()) == set()
 
 
