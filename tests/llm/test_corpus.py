@@ -173,6 +173,19 @@ def test_terms_are_judged_by_the_whole_corpus(spark):
     assert found == {key: ["Please", "write", "Zorba"] if key < 3 else [] for key, _ in rows}
 
 
+def test_words_are_not_shuffled_as_arrays(spark):
+    rows = spark.createDataFrame([(1, "v", "term", "some text")], "copy long, value string, term string, text string")
+    todo, carried = [personal_data.disclosing_terms(rows.select("copy", "value"), rows.select("copy", "term"), rows.select("copy", "text"))._jdf.queryExecution().executedPlan()], set()
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            carried |= {node.output().apply(i).dataType().typeName() for i in range(node.output().size())}
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    assert "string" in carried and "array" not in carried
+
+
 def test_terms_far_from_the_value_are_judged(spark):
     # Names and addresses are made up for the test.
     far = "(Zorba) " + "we were open on every day of the week " * 20 + "mail zorba.office@mail.example"
