@@ -50,3 +50,13 @@ def test_finance_mart_has_no_row_expansion(spark, sf_small):
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.reports.payment_mix(jobs.staging.stg_orders(ShopTables(spark, sf_small).shop_orders)))
     assert "shipping_address" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_lines_are_not_shuffled_by_product(spark, sf_small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs._fact(ShopTables(spark, sf_small)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin [order_id" in plan and "SortMergeJoin [product_id" not in plan
