@@ -462,10 +462,11 @@ def drop_rollback(spark: SparkSession, root: str, day: date | None = None) -> Da
     stores.write_partitioned(t.order_lines, lines, "landing_day")
     last = drop_span(t)[1]
     incremental.run_fact_day(spark, t.order_lines, t.shop_orders, t.products, fact, f"{wh}/work", last, full_refresh=True)
+    # The fact first: stopped in between, a second run still finds which lines the drop changed.
+    report = corrections.withdraw_from_fact(spark, day, stores.read_store(spark, orders, schemas.SHOP_ORDERS),
+                                            stores.read_store(spark, lines, schemas.ORDER_LINES), t.products, fact, f"{wh}/work", last)
     corrections.withdraw_drop(spark, day, orders, lines, f"{wh}/work")
-    remaining = sales.fact_orders(stores.read_store(spark, lines, schemas.ORDER_LINES),
-                                  stores.read_store(spark, orders, ORDERS_STORE_SCHEMA), t.products)
-    return corrections.correct_fact(spark, remaining, fact, f"{wh}/work", last).select(
+    return report.select(
         "order_date", "removed_lines", "added_lines", F.col("updated_lines").alias("reverted_lines"), "fact_lines")
 
 

@@ -167,3 +167,26 @@ def test_publish_replaces_files_of_a_stopped_attempt(spark, scratch_dir):
     landing.sink_if_absent(spark.range(10), target)
     landing.sink_if_absent(spark.range(4), target)
     assert spark.read.option("header", True).csv(target).count() == 10
+
+
+def test_fact_without_a_withdrawn_drop(spark, shop, scratch_dir):
+    lines, orders, products = shop
+    for day in (DAYS[9], DAYS[10], DAYS[3], DAYS[2]):
+        target, work = f"{scratch_dir}/fact-{day}", f"{scratch_dir}/work-{day}"
+        incremental.run_fact_day(spark, *shop, target, work, DAYS[10], full_refresh=True)
+        before = {r.order_item_id: r for r in sales.fact_orders(*shop).collect()}
+        remaining = sales.fact_orders(lines.where(F.col("landing_day") != day), orders.where(F.col("landing_day") != day), products)
+        after = {r.order_item_id: r for r in remaining.collect()}
+        expected = {}
+        for line in before.keys() | after.keys():
+            old, new = before.get(line), after.get(line)
+            moved = old and new and old.order_date != new.order_date
+            for date, change in ([(old.order_date, 1), (new.order_date, 0)] if moved else [(old.order_date, 1)] if not new else
+                                 [(new.order_date, 0)] if not old else [(new.order_date, 2)] if old != new else []):
+                expected.setdefault(date, [0, 0, 0])[change] += 1
+        expected = {(date, added, updated, removed, sum(r.order_date == date for r in after.values())) for date, (added, removed, updated) in expected.items()}
+        report = corrections.withdraw_from_fact(spark, day, orders, lines, products, target, work, DAYS[10])
+        assert {tuple(r) for r in report.collect()} == expected
+        assert corrections.withdraw_from_fact(spark, day, orders, lines, products, target, work, DAYS[10]).count() == 0
+        stored = spark.read.schema(remaining.schema).parquet(target).select(*remaining.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, remaining.collect()))
