@@ -48,11 +48,10 @@ def rebuild_warehouse(spark: SparkSession, root: str, raw: Callable[[str], DataF
                              wh.path("core/fact_orders"), wh.path("work"), last, full_refresh=True)
     fact = wh.read("core/fact_orders").select(*sales.FACT_COLUMNS)
 
-    joined = sales.joined_lines(views["stg_order_items"], views["stg_orders"], views["stg_products"])
     _replace(wh, "core/dim_customers", customers.dim_customers(views["stg_customers"], views["stg_orders"], as_of))
     _replace(wh, "core/dim_products", products.dim_products(
         views["stg_products"], fact, staging.distinct_movements(raw("stock_moves")), as_of))
-    _replace(wh, "finance/daily_sales", sales.daily_sales_from_joined(joined), by="order_date")
+    _replace(wh, "finance/daily_sales", sales.daily_sales(raw("order_lines"), raw("shop_orders"), raw("products")), by="order_date")
     _replace(wh, "marketing/customer_lifetime_value",
              customers.customer_lifetime_value(views["stg_orders"], views["stg_customers"], as_of))
 
